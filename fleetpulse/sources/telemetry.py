@@ -105,6 +105,10 @@ def read_telemetry(spark: SparkSession, kind: str, location: str, fmt: str = "pa
     if fmt == "csv":
         opts.setdefault("header", "true")
     reader = spark.readStream if streaming else spark.read
+    if streaming and os.path.isfile(path):
+        # A stream watches a folder: watch the table's folder for this file name.
+        opts.setdefault("pathGlobFilter", os.path.basename(path))
+        path = os.path.dirname(path)
     reader = reader.format(fmt).schema(schema).options(**opts)
     return reader.load(path)
 
