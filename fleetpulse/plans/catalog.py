@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.constants import POLL_CADENCE_MINUTES
 from fleetpulse.functions.points import with_tags
-from fleetpulse.operators import (availability, counters, fileio, fleet, jobs, processes,
+from fleetpulse.operators import (availability, counters, disks, fileio, fleet, jobs, processes,
                                   replication, sessions, transactions, waits)
+from fleetpulse.session import new_run_dir
 from fleetpulse.sinks import payloads
+from fleetpulse.sources import validate
 from fleetpulse.sources.telemetry import Tables
 
 # Deployment tags added to points by default, as (key, value) pairs and as a
@@ -298,3 +300,19 @@ def tag_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return payloads.series_payloads(wait_metrics_job(spark, tables_dir), 100)
+
+
+# --- disks and validated reads ---------------------------------------------------
+
+# Disk tagging used by the fleet disk report: the boot volume is tagged.
+FLEET_DISK_RULES = disks.DiskRules(device_tag_re=(("c:", "volume:boot"),))
+
+
+def filter_and_tag_disks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return disks.filter_and_tag_disks(disks.disk_inventory(_t(spark, tables_dir).counter_samples),
+                                      FLEET_DISK_RULES)
+
+
+def telemetry_read_validate(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    quarantine_dir = quarantine_dir or new_run_dir(spark, "quarantine")
+    return validate.read_validated(spark, "counter_samples", tables_dir, quarantine_dir)
