@@ -14,8 +14,8 @@ Replaying that loop poll by poll would be sequential per server. Instead each
 tracked row's lifetime is computed as a segment of the server's poll index:
 a row created at poll ``c`` is deleted at the first poll ``t >= expiry(c)``
 (the first poll more than two days after ``c``) whose previous poll left it at
-0. Segments are found per key (a group holds at most one row per poll of the
-server), and expanded to one point per poll they span.
+0. Segments are found in one sorted pass per partition (a key holds at most
+one row per poll of the server), and expanded to one point per poll they span.
 """
 
 from __future__ import annotations
@@ -126,29 +126,61 @@ _SEGMENT_SCHEMA = T.StructType([
 ])
 
 
-def _key_segments(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Lifetimes of the tracked rows of one key, from its sightings (one per poll)."""
-    pdf = pdf.sort_values("idx")
-    idxs = pdf["idx"].tolist()
-    expire = dict(zip(idxs, pdf["expire_idx"].tolist()))
-    positive = set(pdf.loc[pdf["elapsed"] > 0, "idx"].tolist())
-    last = int(pdf["last_idx"].iloc[0])
+_SEGMENT_KEY = ("server", *KEY)
+
+
+def _walk(idxs: list[int], elapsed: list[int], expire: list[int], last: int) -> list[tuple[int, int]]:
+    """Lifetimes ``(start, end)`` of the tracked rows of one key, from its sightings
+    (poll index, elapsed, expiry index), sorted by poll index, one per poll."""
+    positive = {i for i, e in zip(idxs, elapsed) if e > 0}
+    exp_at = dict(zip(idxs, expire))
     out = []
     k = 0
     while k < len(idxs):
         c = idxs[k]
-        t = max(c + 1, expire[c])
+        t = max(c + 1, exp_at[c])
         while (t - 1) in positive:
             t += 1
         out.append((c, min(t - 1, last)))
         if t > last:
             break
         k = bisect.bisect_left(idxs, t)
-    first = pdf.iloc[0]
-    return pd.DataFrame({
-        "server": first["server"], "session_id": first["session_id"], "command": first["command"],
-        "source_host": first["source_host"], "login_name": first["login_name"], "db": first["db"],
-        "start_idx": [s for s, _ in out], "end_idx": [e for _, e in out]})
+    return out
+
+
+def _segments_in_partition(batches):
+    """Walk every key of a partition whose rows arrive sorted by key and poll index.
+
+    Rows of the key that ends a batch are held back until the next batch, so a
+    key split across Arrow batches is walked once, whole.
+    """
+    cols = list(_SEGMENT_KEY)
+    held = None
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        keys = list(pdf[cols].itertuples(index=False, name=None))
+        idx, el, ex, la = (pdf[c].tolist() for c in ("idx", "elapsed", "expire_idx", "last_idx"))
+        start = 0
+        for i in range(1, len(keys) + 1):
+            if i == len(keys) or keys[i] != keys[start]:
+                for s, e in _walk(idx[start:i], el[start:i], ex[start:i], int(la[start])):
+                    out.append((*keys[start], s, e))
+                start = i
+        return pd.DataFrame(out, columns=[*cols, "start_idx", "end_idx"])
+
+    for pdf in batches:
+        if held is not None:
+            pdf = pd.concat([held, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last_key = tuple(pdf[cols].iloc[-1])
+        tail = (pdf[cols] == pd.Series(last_key, index=cols)).all(axis=1)
+        held = pdf[tail]
+        if (~tail).any():
+            yield walk(pdf[~tail].reset_index(drop=True))
+    if held is not None and not held.empty:
+        yield walk(held.reset_index(drop=True))
 
 
 def tracked_rows(requests: DataFrame, expiry_days: int = 2) -> tuple[DataFrame, DataFrame]:
@@ -168,7 +200,9 @@ def tracked_rows(requests: DataFrame, expiry_days: int = 2) -> tuple[DataFrame,
     sightings = (act.where(keyed_cond)
                  .groupBy("server", *KEY, "idx", "expire_idx", "last_idx")
                  .agg(F.max("elapsedtime_sec").alias("elapsed")))
-    seg = sightings.groupBy("server", *KEY).applyInPandas(_key_segments, _SEGMENT_SCHEMA)
+    seg = (sightings.repartition(*_SEGMENT_KEY)
+           .sortWithinPartitions(*_SEGMENT_KEY, "idx")
+           .mapInPandas(_segments_in_partition, _SEGMENT_SCHEMA))
     seg = seg.withColumn("keyed", F.lit(True)).withColumn("first_elapsed", F.lit(None).cast("long"))
     loose = act.where(~keyed_cond)
     start = F.col("idx")

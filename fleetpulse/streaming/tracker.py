@@ -1,47 +1,49 @@
 """The session tracker as a pure state transition, for streaming state.
 
-``advance(state, poll_rows, as_of)`` applies one poll to a server's tracker
-table: expire zeroed rows created more than two days before ``as_of``, update
-or zero tracked rows, insert new keys, and return the new table together with
-one duration gauge per tracked row.
+``advance(state, poll_rows, as_of)`` applies one poll (its request rows as
+dicts) to a server's tracker table: expire zeroed rows created more than two
+days before ``as_of``, update or zero tracked rows and insert new keys.
+``points_of`` gives one duration gauge per tracked row.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-
 KEY = ("session_id", "command", "source_host", "login_name", "db")
 STATE_COLUMNS = (*KEY, "elapsedtime_sec", "createdate", "updatedate")
 
 
-def _key(row) -> tuple | None:
+def _key(row: dict) -> tuple | None:
     k = tuple(row[c] for c in KEY)
-    if any(v is None or (isinstance(v, float) and pd.isna(v)) for v in k):
+    if any(v is None or (isinstance(v, float) and v != v) for v in k):
         return None
     return k
 
 
-def active_rows(poll: pd.DataFrame) -> pd.DataFrame:
+def active_rows(poll: list[dict]) -> list[dict]:
     """User requests of one poll (distinct input rows), as tracker rows."""
-    p = poll.drop_duplicates()
-    p = p[(p["session_id"] > 50) & (p["command"].str.rstrip() != "BACKUP DATABASE")]
-    return pd.DataFrame({
-        "session_id": p["session_id"], "command": p["command"], "source_host": p["host_name"],
-        "login_name": p["login_name"], "db": p["database_name"],
-        "elapsedtime_sec": p["total_elapsed_time"] // 1000,
-    })
+    seen, out = set(), []
+    for r in poll:
+        ident = tuple(sorted(r.items()))
+        if ident in seen:
+            continue
+        seen.add(ident)
+        if r["session_id"] > 50 and r["command"].rstrip() != "BACKUP DATABASE":
+            out.append({"session_id": r["session_id"], "command": r["command"],
+                        "source_host": r["host_name"], "login_name": r["login_name"],
+                        "db": r["database_name"], "elapsedtime_sec": int(r["total_elapsed_time"]) // 1000})
+    return out
 
 
-def advance(state: list[dict], poll: pd.DataFrame, as_of: dt.datetime,
+def advance(state: list[dict], poll: list[dict], as_of: dt.datetime,
             expiry: dt.timedelta = dt.timedelta(days=2)) -> list[dict]:
-    """The tracker table after one poll (rows as dicts with ``STATE_COLUMNS``)."""
+    """The tracker table after one poll (rows as dicts with ``STATE_COLUMNS``); ``poll``
+    holds the poll's request rows as dicts."""
     kept = [r for r in state if not (r["elapsedtime_sec"] == 0 and r["createdate"] < as_of - expiry)]
-    active = active_rows(poll)
     newest: dict[tuple, int] = {}
     loose: list[dict] = []
-    for row in active.to_dict("records"):
+    for row in active_rows(poll):
         k = _key(row)
         if k is None:
             loose.append(row)

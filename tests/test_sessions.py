@@ -23,7 +23,12 @@ def replay(pdf: pd.DataFrame, role: str = "", app: str = ""):
         state: list[dict] = []
         for at, poll in sorted(rows.groupby("collected_at"), key=lambda kv: kv[0]):
             as_of = pd.Timestamp(at).to_pydatetime()
-            state = tracker.advance(state, poll.drop(columns=["server", "collected_at"]), as_of)
+            records = poll.drop(columns=["server", "collected_at"]).to_dict("records")
+            for r in records:
+                r["host_name"] = None if pd.isna(r["host_name"]) else r["host_name"]
+                r["login_name"] = None if pd.isna(r["login_name"]) else r["login_name"]
+                r["database_name"] = None if pd.isna(r["database_name"]) else r["database_name"]
+            state = tracker.advance(state, records, as_of)
             points += tracker.points_of(state, server, as_of, role, app)
         final += [(server, *(r[c] for c in tracker.STATE_COLUMNS)) for r in state]
     return points, final
