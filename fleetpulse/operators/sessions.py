@@ -232,7 +232,12 @@ def session_duration_points(requests: DataFrame, role: str = "", app: str = "",
                             expiry_days: int = 2) -> DataFrame:
     """The tracker's duration gauges: one per tracked row (zeroed rows included) per poll."""
     segments, (polls, sightings) = tracked_rows(requests, expiry_days)
-    alive = _expand(segments, polls, sightings)
+    return session_points(_expand(segments, polls, sightings), role, app)
+
+
+def session_points(alive: DataFrame, role: str = "", app: str = "") -> DataFrame:
+    """One duration gauge per tracked row and poll (``server``, ``collected_at``, the key
+    and ``elapsedtime_sec``)."""
     tags = tag_array(static_tag("role", role), static_tag("app", app),
                      tag("elapsedtime_sec", "elapsedtime_sec"), tag("db", "db"),
                      tag("command", "command"), tag("source_host", "source_host"),
