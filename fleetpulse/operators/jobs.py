@@ -210,32 +210,64 @@ def failed_runs(job_runs: DataFrame, job_catalog: DataFrame) -> DataFrame:
 
 # --- failure model ----------------------------------------------------------
 
-def step_failure_model(history: DataFrame, prior_strength: float = 20.0) -> DataFrame:
+def shrinkage_strength(groups: DataFrame, runs: str, failures: str, prior: str,
+                       cap: float = 1e9) -> float:
+    """Empirical-Bayes strength (pseudo-runs) of a Beta prior for group failure rates.
+
+    Method of moments: the spread of group rates around their prior beyond
+    what binomial noise explains estimates the between-group variance
+    ``tau2``; the strength is ``p(1-p) / tau2 - 1``. Groups that do not differ
+    give no excess spread and an (effectively) infinite strength, so their
+    rates stay at the prior. One aggregate over the group table.
+    """
+    g = groups.select(F.col(runs).cast("double").alias("n"), F.col(failures).cast("double").alias("k"),
+                      F.col(prior).cast("double").alias("p"))
+    row = g.agg(F.sum("n").alias("N"), F.count(F.lit(1)).alias("G"),
+                F.sum(F.col("n") * F.col("n")).alias("N2"),
+                F.sum((F.col("k") - F.col("n") * F.col("p")) ** 2 / F.col("n")).alias("S"),
+                F.sum(F.col("n") * F.col("p") * (1 - F.col("p"))).alias("V")).first()
+    if not row or not row["N"] or row["G"] < 2:
+        return cap
+    n_eff = row["N"] - row["N2"] / row["N"]
+    noise = row["V"] / row["N"] * (row["G"] - 1)
+    tau2 = (row["S"] - noise) / n_eff if n_eff > 0 else 0.0
+    mean_var = row["V"] / row["N"]
+    if tau2 <= 0:
+        return cap
+    return float(min(cap, max(0.0, mean_var / tau2 - 1)))
+
+
+def step_failure_model(history: DataFrame, prior_strength: float | None = None) -> DataFrame:
     """Smoothed failure probability per ``(server, job_id, step_id)``.
 
-    Empirical-Bayes shrinkage in three levels: the fleet's failure rate is the
-    prior of each job's rate, which is the prior of each step's rate, each
-    with ``prior_strength`` pseudo-runs. All levels are grouped aggregates.
+    Shrinkage in three levels: the fleet's failure rate is the prior of each
+    job's rate, which is the prior of each step's rate. The prior strength of
+    each level is estimated from the data (``shrinkage_strength``) unless
+    given. All levels are grouped aggregates.
     """
     h = history.withColumn("_fail", (F.col("run_status") == 0).cast("long"))
     fleet_rate = h.agg(F.avg("_fail")).first()[0] or 0.0
     job = h.groupBy("server", "job_id").agg(F.sum("_fail").alias("job_failures"),
-                                             F.count(F.lit(1)).alias("job_runs"))
+                                             F.count(F.lit(1)).alias("job_runs")) \
+        .withColumn("fleet_rate", F.lit(fleet_rate))
+    k_job = prior_strength if prior_strength is not None else shrinkage_strength(
+        job, "job_runs", "job_failures", "fleet_rate")
+    job = job.withColumn("job_rate", (F.col("job_failures") + F.lit(k_job) * F.col("fleet_rate"))
+                         / (F.col("job_runs") + F.lit(k_job)))
     step = h.groupBy("server", "job_id", "step_id").agg(
         F.sum("_fail").alias("step_failures"), F.count(F.lit(1)).alias("step_runs"),
-        F.max("step_name").alias("step_name"))
-    k = F.lit(prior_strength)
-    m = step.join(job, ["server", "job_id"], "inner").withColumn("fleet_rate", F.lit(fleet_rate))
-    job_rate = (F.col("job_failures") + k * F.col("fleet_rate")) / (F.col("job_runs") + k)
-    step_rate = (F.col("step_failures") + k * job_rate) / (F.col("step_runs") + k)
-    return m.select("server", "job_id", "step_id", "step_name", "step_runs", "step_failures",
-                    job_rate.alias("job_rate"), step_rate.alias("failure_probability"),
-                    "fleet_rate")
+        F.max("step_name").alias("step_name")).join(job, ["server", "job_id"], "inner")
+    k_step = prior_strength if prior_strength is not None else shrinkage_strength(
+        step, "step_runs", "step_failures", "job_rate")
+    step_rate = (F.col("step_failures") + F.lit(k_step) * F.col("job_rate")) / (F.col("step_runs") + F.lit(k_step))
+    return step.select("server", "job_id", "step_id", "step_name", "step_runs", "step_failures",
+                       "job_rate", step_rate.alias("failure_probability"), "fleet_rate")
 
 
 def score_runs(model: DataFrame, runs: DataFrame) -> DataFrame:
     """Attach the failure probability of each run's step (the job's, then the fleet's,
-    rate for steps or jobs the model has not seen)."""
+    rate for steps or jobs the model has not seen), and the fleet's training rate
+    as ``base_rate`` for comparison."""
     step = model.select("server", "job_id", "step_id", "failure_probability")
     job = model.groupBy("server", "job_id").agg(F.max("job_rate").alias("_job_rate"))
     fleet_rate = model.agg(F.max("fleet_rate")).first()[0] or 0.0
@@ -244,11 +276,11 @@ def score_runs(model: DataFrame, runs: DataFrame) -> DataFrame:
     p = F.coalesce("failure_probability", "_job_rate", F.lit(fleet_rate))
     return s.select("server", "instance_id", "job_id", "step_id", "step_name", "run_date",
                     "run_status", (F.col("run_status") == 0).alias("failed"),
-                    p.alias("failure_probability"))
+                    p.alias("failure_probability"), F.lit(fleet_rate).alias("base_rate"))
 
 
 def job_failure_model(job_runs: DataFrame, job_catalog: DataFrame, split_date: int | None = None,
-                      prior_strength: float = 20.0) -> DataFrame:
+                      prior_strength: float | None = None) -> DataFrame:
     """Learn step failure rates from history before ``split_date`` (``yyyymmdd``; by
     default the last 7 days of history are held out) and score the later runs."""
     steps = distinct_runs(job_runs).where(F.col("step_id") > 0) \

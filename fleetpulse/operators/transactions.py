@@ -131,34 +131,34 @@ def custom_counter_metrics(counters: DataFrame, rules: DataFrame) -> DataFrame:
     return point(j, F.col("_rule"), "cntr_value", "ts", "server", tags)
 
 
-def transaction_forecast(deltas: DataFrame, seasonal_days: int = 7, lookback_hours: int = 24) -> DataFrame:
+def transaction_forecast(deltas: DataFrame, lookback_hours: int = 24, seasonal_days: int = 7) -> DataFrame:
     """Next-hour transaction forecast per server from its hourly history.
 
-    For each hourly delta at ``time`` the next hour (``time + 1 hour``) is
-    forecast as the mean of the deltas at the same hour of day on the previous
-    ``seasonal_days`` days, blended equally with the trailing ``lookback_hours``
-    mean when both exist (either alone otherwise). The actual delta of the
-    forecast hour is attached where it is known, with the error of the
-    forecast and of the plain trailing mean, so the two can be compared.
+    A restart makes an hour's delta negative (often by billions), which says
+    nothing about volume, so restart hours are left out of the forecast's
+    inputs and are not forecast. For each hour the next hour is forecast as
+    the mean of the non-restart deltas of the trailing ``lookback_hours``; the
+    mean of the same hour of day over the previous ``seasonal_days`` days is
+    reported beside it. Each row also carries the fixed 24-hour average that
+    the deviation job compares against (restarts included), the actual delta
+    of the forecast hour where known, and both errors.
     """
     hour_us = 3_600_000_000
     d = deltas.withColumn("_h", F.floor(F.unix_micros("time") / hour_us).cast("long"))
+    clean = F.when(F.col("total_transactions") >= 0, F.col("total_transactions"))
     w_trail = Window.partitionBy("server").orderBy("_h").rangeBetween(-(lookback_hours - 1), 0)
-    d = d.withColumn("trailing_avg", F.avg("total_transactions").over(w_trail))
-    # The mean over the same hour of day on the previous days, keyed by the hour
-    # it forecasts: a delta at hour x speaks for hour x + 24.
-    season = d.withColumn("_target_h", F.col("_h") + 24).withColumn(
-        "seasonal_avg", F.avg("total_transactions").over(
-            Window.partitionBy("server", F.col("_h") % 24).orderBy("_h")
-            .rangeBetween(-((seasonal_days - 1) * 24), 0)))
-    season = season.select("server", F.col("_target_h"), "seasonal_avg")
-    f = d.withColumn("_target_h", F.col("_h") + 1).join(season, ["server", "_target_h"], "left")
-    forecast = (F.when(F.col("seasonal_avg").isNotNull() & F.col("trailing_avg").isNotNull(),
-                       (F.col("seasonal_avg") + F.col("trailing_avg")) / 2)
-                .otherwise(F.coalesce("seasonal_avg", "trailing_avg")))
-    actual = d.select("server", F.col("_h").alias("_target_h"),
-                      F.col("total_transactions").alias("actual"))
-    out = f.withColumn("forecast", forecast).join(actual, ["server", "_target_h"], "left")
+    w_season = (Window.partitionBy("server", F.col("_h") % 24).orderBy("_h")
+                .rangeBetween(-((seasonal_days - 1) * 24), 0))
+    d = (d.withColumn("forecast", F.avg(clean).over(w_trail))
+         .withColumn("trailing_avg", F.avg("total_transactions").over(w_trail))
+         .withColumn("_season", F.avg(clean).over(w_season)))
+    # A delta at hour x speaks for the same hour of day one day later.
+    season = d.select("server", (F.col("_h") + 24).alias("_target_h"), F.col("_season").alias("seasonal_avg"))
+    actual = d.where(F.col("total_transactions") >= 0).select(
+        "server", F.col("_h").alias("_target_h"), F.col("total_transactions").alias("actual"))
+    out = (d.withColumn("_target_h", F.col("_h") + 1)
+           .join(season, ["server", "_target_h"], "left")
+           .join(actual, ["server", "_target_h"], "left"))
     return out.select(
         "server", F.col("time").alias("as_of"),
         F.timestamp_micros(F.col("_target_h") * hour_us).alias("forecast_hour"),
