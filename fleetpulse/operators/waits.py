@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetpulse.functions.constants import (BENIGN_WAIT_TYPES, WAIT_CPU_METRIC,
                                             WAIT_RESOURCE_METRIC)
 from fleetpulse.functions.numeric import decimal_ratio, round_half_up_ratio, seconds_between
-from fleetpulse.functions.points import point, tag, tag_array
+from fleetpulse.functions.points import tag, tag_array, to_metrics
 from fleetpulse.functions.sequences import with_neighbours
 from fleetpulse.functions.timeutil import utc_day, utc_hour
 
@@ -87,15 +87,15 @@ def top_waits_table(wait_stats: DataFrame, pct: int = 95) -> DataFrame:
 
 
 def wait_metrics(top: DataFrame) -> DataFrame:
-    """Two gauges per kept wait type: average resource and signal (CPU) seconds per task."""
+    """Two gauges per kept wait type, in one pass: average resource and signal (CPU)
+    seconds per task."""
     tasks_ms = F.lit(1000) * F.col("waiting_tasks_count")
     tags = tag_array(tag("sqlserver", "server"), tag("WaitType", "wait_type"))
-    res = point(top, WAIT_RESOURCE_METRIC,
-                round_half_up_ratio(F.col("wait_time_ms") - F.col("signal_wait_time_ms"), tasks_ms, 4),
-                "collected_at", "server", tags)
-    cpu = point(top, WAIT_CPU_METRIC, round_half_up_ratio(F.col("signal_wait_time_ms"), tasks_ms, 4),
-                "collected_at", "server", tags)
-    return res.unionByName(cpu)
+    return to_metrics(top, {
+        WAIT_RESOURCE_METRIC: round_half_up_ratio(
+            F.col("wait_time_ms") - F.col("signal_wait_time_ms"), tasks_ms, 4),
+        WAIT_CPU_METRIC: round_half_up_ratio(F.col("signal_wait_time_ms"), tasks_ms, 4),
+    }, "server", "collected_at", tags)
 
 
 def wait_metrics_job(wait_stats: DataFrame, pct: int = 95) -> DataFrame:
