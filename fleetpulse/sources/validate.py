@@ -52,9 +52,15 @@ def _arrow_matches(declared: T.StructType):
 
     def check(path: str) -> tuple[bool, str]:
         import pyarrow.parquet as pq
-        local = path[5:] if path.startswith("file:") else path
+        from pyarrow import fs as pafs
         try:
-            schema = pq.read_schema(local)
+            if path.startswith("file:"):
+                schema = pq.read_schema(path[5:])
+            elif "://" in path:
+                filesystem, inner = pafs.FileSystem.from_uri(path)
+                schema = pq.read_schema(inner, filesystem=filesystem)
+            else:
+                schema = pq.read_schema(path)
         except Exception as exc:  # unreadable footer: reject the file
             return False, f"unreadable: {type(exc).__name__}"
         for name, ok in checks.items():
