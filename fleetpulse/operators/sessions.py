@@ -183,15 +183,19 @@ def _segments_in_partition(batches):
         yield walk(held.reset_index(drop=True))
 
 
-def tracked_rows(requests: DataFrame, expiry_days: int = 2) -> tuple[DataFrame, DataFrame]:
+def tracked_rows(requests: DataFrame, expiry_days: int = 2,
+                 keep=None) -> tuple[DataFrame, tuple[DataFrame, DataFrame]]:
     """Lifetimes of every tracked row: ``(segments, polls)``.
 
     ``segments`` has the key, ``start_idx``/``end_idx`` (inclusive poll indexes),
     ``keyed`` (False for rows with a NULL key part) and, for those, the
-    elapsed time seen when inserted (``first_elapsed``).
+    elapsed time seen when inserted (``first_elapsed``). ``keep``, when given,
+    is applied to the polls, the sightings and the segments as each is built
+    (for example ``DataFrame.checkpoint``), so each is computed once.
     """
+    keep = keep or (lambda d: d)
     r = requests.dropDuplicates()
-    polls = indexed_polls(r, expiry_days)
+    polls = keep(indexed_polls(r, expiry_days))
     act = active_requests(r)
     act = act.join(polls, ["server", "collected_at"], "inner")
     keyed_cond = F.lit(True)
@@ -200,6 +204,7 @@ def tracked_rows(requests: DataFrame, expiry_days: int = 2) -> tuple[DataFrame,
     sightings = (act.where(keyed_cond)
                  .groupBy("server", *KEY, "idx", "expire_idx", "last_idx")
                  .agg(F.max("elapsedtime_sec").alias("elapsed")))
+    sightings = keep(sightings)
     seg = (sightings.repartition(*_SEGMENT_KEY)
            .sortWithinPartitions(*_SEGMENT_KEY, "idx")
            .mapInPandas(_segments_in_partition, _SEGMENT_SCHEMA))
@@ -214,7 +219,7 @@ def tracked_rows(requests: DataFrame, expiry_days: int = 2) -> tuple[DataFrame,
                          F.least(end_plus - 1, F.col("last_idx")).alias("end_idx"),
                          F.lit(False).alias("keyed"),
                          F.col("elapsedtime_sec").alias("first_elapsed"))
-    return seg.unionByName(loose), (polls, sightings)
+    return keep(seg.unionByName(loose)), (polls, sightings)
 
 
 def _expand(segments: DataFrame, polls: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -248,6 +253,11 @@ def session_points(alive: DataFrame, role: str = "", app: str = "") -> DataFrame
 def session_state(requests: DataFrame, expiry_days: int = 2) -> DataFrame:
     """The tracker's table after the last poll of each server."""
     segments, (polls, sightings) = tracked_rows(requests, expiry_days)
+    return final_state(segments, polls, sightings)
+
+
+def final_state(segments: DataFrame, polls: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Tracked rows alive at each server's last poll, with their dates."""
     final = segments.join(polls.select("server", "last_idx").distinct(), ["server"], "inner") \
         .where(F.col("end_idx") == F.col("last_idx"))
     created = polls.select("server", F.col("idx").alias("start_idx"),
@@ -262,3 +272,14 @@ def session_state(requests: DataFrame, expiry_days: int = 2) -> DataFrame:
         F.when(F.col("start_idx") == F.col("end_idx"), F.col("first_elapsed")).otherwise(0))
     return s.select("server", "session_id", "command", "source_host", "login_name", "db",
                     elapsed.cast("long").alias("elapsedtime_sec"), "createdate", "updatedate")
+
+
+def tracker_outputs(requests: DataFrame, role: str = "", app: str = "", expiry_days: int = 2,
+                    checkpoint: bool = False) -> tuple[DataFrame, DataFrame]:
+    """``(points, final_state)`` from one computation of the tracked rows. With
+    ``checkpoint`` the segments, polls and sightings are checkpointed (reliably,
+    to the context's checkpoint folder) so both outputs reuse them."""
+    keep = (lambda d: d.checkpoint()) if checkpoint else None
+    segments, (polls, sightings) = tracked_rows(requests, expiry_days, keep)
+    points = session_points(_expand(segments, polls, sightings), role, app)
+    return points, final_state(segments, polls, sightings)

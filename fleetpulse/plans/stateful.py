@@ -238,10 +238,10 @@ def session_duration_job(spark: SparkSession, tables_dir: str, state_dir: str |
     table after each server's last poll is persisted with that poll."""
     state = _state(spark, state_dir, "sessions")
     requests = Tables(spark, tables_dir).session_requests
-    final = sessions.session_state(requests)
+    points, final = sessions.tracker_outputs(requests, role, app, checkpoint=True)
     last = requests.groupBy("server").agg(F.max("collected_at").alias("last_poll"))
     tb.replace_partitions(final.join(last, ["server"], "left"), os.path.join(state, "state"), ["server"])
-    return sessions.session_duration_points(requests, role, app)
+    return points
 
 
 def counter_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -86,25 +86,49 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
-def _list_dirs(root: str) -> list[str]:
-    """Names of the sub-folders of ``root`` (local path or any URI pyarrow can open)."""
+def _filesystem(root: str):
+    from pyarrow import fs as pafs
+    if root.startswith("file:"):
+        return pafs.LocalFileSystem(), root[5:]
+    if "://" in root:
+        return pafs.FileSystem.from_uri(root)
+    return pafs.LocalFileSystem(), root
+
+
+def _committed_versions(root: str) -> list[str]:
+    """Names of the ``vNNNNNN`` folders under ``root`` whose write committed (a
+    ``_SUCCESS`` marker exists); a folder left by a failed write is skipped."""
     from pyarrow import fs as pafs
     try:
-        if root.startswith("file:"):
-            filesystem, base = pafs.LocalFileSystem(), root[5:]
-        elif "://" in root:
-            filesystem, base = pafs.FileSystem.from_uri(root)
-        else:
-            filesystem, base = pafs.LocalFileSystem(), root
+        filesystem, base = _filesystem(root)
         infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
     except (OSError, ValueError):
         return []
-    return [i.base_name for i in infos if i.type == pafs.FileType.Directory]
+    names = sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory
+                   and i.base_name.startswith("v") and i.base_name[1:].isdigit())
+    done = []
+    for name in names:
+        marker = filesystem.get_file_info(f"{base.rstrip('/')}/{name}/_SUCCESS")
+        if marker.type == pafs.FileType.File:
+            done.append(name)
+    return done
 
 
 def latest_version(root: str) -> tuple[int, str | None]:
-    """The newest ``vNNNNNN`` version folder of a versioned table, or ``(0, None)``."""
-    versions = sorted(d for d in _list_dirs(root) if d.startswith("v") and d[1:].isdigit())
-    if not versions:
-        return 0, None
-    return int(versions[-1][1:]), os.path.join(root, versions[-1])
+    """The newest committed ``vNNNNNN`` version of a versioned table, or ``(0, None)``.
+
+    The number returned is the highest folder number seen, so a new version
+    never reuses the name of a folder a failed write left behind.
+    """
+    from pyarrow import fs as pafs
+    try:
+        filesystem, base = _filesystem(root)
+        infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+        highest = max((int(i.base_name[1:]) for i in infos if i.base_name.startswith("v")
+                       and i.base_name[1:].isdigit()), default=0)
+    except (OSError, ValueError):
+        highest = 0
+    done = _committed_versions(root)
+    if not done:
+        return highest, None
+    return highest, os.path.join(root, done[-1])

@@ -88,3 +88,22 @@ def test_failed_delivery_stays_unsent(spark, tiny, state_dir):
     assert again.where(F.col("value") == 1).count() == ones
     third = stateful.replication_error_job(spark, tiny, state_dir)
     assert third.where(F.col("value") == 1).count() == 0
+
+
+def test_uncommitted_version_is_skipped(spark, state_dir):
+    root = os.path.join(state_dir, "table")
+    tb.write_version(spark.range(3), root, 1)
+    os.makedirs(os.path.join(root, "v000002", "_temporary"))
+    number, path = tb.latest_version(root)
+    assert number == 2 and path.endswith("v000001")
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_session_job_persists_final_state(spark, tiny, state_dir):
+    points = stateful.session_duration_job(spark, tiny, state_dir)
+    requests = read_telemetry(spark, "session_requests", tiny)
+    assert rows_of(points.collect()) == rows_of(sessions.session_duration_points(requests).collect())
+    kept = spark.read.parquet(os.path.join(state_dir, "state")).drop("last_poll")
+    cols = ["server", "session_id", "command", "source_host", "login_name", "db", "elapsedtime_sec",
+            "createdate", "updatedate"]
+    assert rows_of(kept.select(*cols).collect()) == rows_of(sessions.session_state(requests).collect())
