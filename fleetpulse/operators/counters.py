@@ -100,7 +100,7 @@ def counter_spikes(samples: DataFrame, lookback_seconds: int = 600, min_baseline
               .withColumn("baseline_mean", F.avg("value").over(w))
               .withColumn("baseline_sd", F.stddev_pop("value").over(w))
               .where(~F.col("_ctx") & (F.col("_n") >= min_baseline) & (F.col("baseline_sd") > 0)))
-    z = (F.col("value") - F.col("baseline_mean")) / F.col("baseline_sd")
+    z = F.try_divide(F.col("value") - F.col("baseline_mean"), F.col("baseline_sd"))
     return scored.withColumn("z", z).where(F.col("z") > z_limit).select(
         "server", F.col("lpath").alias("path"), "instance_name", "ts", "value", "baseline_mean",
         "baseline_sd", "z")

@@ -91,7 +91,7 @@ def transaction_rates(counters: DataFrame) -> DataFrame:
     ok = delta >= 0
     return r.select("server", "instance_name", "ts", F.col("_p.ts").alias("previous_ts"),
                     F.when(ok, delta).cast("long").alias("delta"),
-                    F.when(ok, delta / secs).cast("double").alias("rate"))
+                    F.when(ok, F.try_divide(delta, secs)).cast("double").alias("rate"))
 
 
 COUNTER_RULE_SCHEMA = T.StructType([

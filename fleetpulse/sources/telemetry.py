@@ -94,11 +94,14 @@ def read_telemetry(spark: SparkSession, kind: str, location: str, fmt: str = "pa
 
     The declared schema is always supplied, so nothing is inferred and a file
     whose columns cannot be read with the declared types fails the read.
-    Streams read files in arrival (modification) order, one file per trigger
-    unless ``options`` says otherwise.
+    Streams pick up new files in modification order; pass
+    ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` in ``options`` to bound a
+    micro-batch.
     """
     if kind not in SCHEMAS:
         raise ValueError(f"unknown telemetry kind {kind!r}")
+    # Days and hours of telemetry are UTC days and hours, whatever the session brings.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     schema = SCHEMAS[kind]
     path = table_path(location, kind, fmt)
     opts = dict(options or {})
@@ -127,3 +130,22 @@ class Tables:
     def stream(self, kind: str, **options) -> DataFrame:
         return read_telemetry(self.spark, kind, self.location, self.fmt, streaming=True,
                               options=options)
+
+
+def read_telemetry_jdbc(spark: SparkSession, kind: str, url: str, table: str,
+                        partition_column: str | None = None, lower_bound=None, upper_bound=None,
+                        num_partitions: int | None = None, properties: dict | None = None) -> DataFrame:
+    """Typed read of one kind of telemetry from a database table over JDBC.
+
+    With ``partition_column`` and bounds the read is split into
+    ``num_partitions`` range queries that run in parallel on the executors.
+    Columns are cast to the declared types and selected in declared order.
+    """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    props = dict(properties or {})
+    if partition_column is not None:
+        df = spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound,
+                             upperBound=upper_bound, numPartitions=num_partitions, properties=props)
+    else:
+        df = spark.read.jdbc(url, table, properties=props)
+    return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[kind].fields])

@@ -103,10 +103,21 @@ def test_parquet_scans_prune_columns(spark, tiny):
     assert "ReadSchema: struct<server:string,ts:timestamp,landed_at:timestamp>" in plan
 
 
-def test_every_query_runs_on_odd_rows(spark, odd, state_dir):
+def _all_jobs():
+    import inspect
+    from fleetpulse.streaming import jobs as streams
+    out = []
+    for module in (catalog, stateful, streams):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_"):
+                continue
+            sig = inspect.signature(fn)
+            if list(sig.parameters)[:2] == ["spark", "tables_dir"] and sig.return_annotation == "DataFrame":
+                out.append(pytest.param(fn, id=f"{module.__name__.rsplit('.', 1)[-1]}.{name}"))
+    return out
+
+
+@pytest.mark.parametrize("job", _all_jobs())
+def test_every_job_runs_on_odd_rows(spark, odd, job):
     """The odd copy holds NULLs, repeated rows and repeated keys."""
-    for name in ["wait_metrics_job", "file_latency_intervals", "request_episodes", "job_failure_streaks",
-                 "replica_health_episodes", "server_health_daily", "poll_completeness",
-                 "counter_spikes", "sampling_bursts", "transaction_rates"]:
-        getattr(catalog, name)(spark, odd).collect()
-    stateful.session_duration_job(spark, odd, state_dir).collect()
+    job(spark, odd).collect()
