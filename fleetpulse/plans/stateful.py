@@ -202,7 +202,8 @@ def health_feed_job(spark: SparkSession, tables_dir: str, state_dir: str | None
 
 def fleet_metric_archive(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Points of the wait, file I/O, transaction, replication and availability jobs in one
-    archive partitioned by day; a rerun replaces the days it covers."""
+    archive partitioned by day; a rerun replaces the days it covers. Returns the
+    archive as written."""
     state = _state(spark, state_dir, "metric-archive")
     t = Tables(spark, tables_dir)
     parts = {
@@ -217,8 +218,9 @@ def fleet_metric_archive(spark: SparkSession, tables_dir: str, state_dir: str |
         part = pts.select(F.lit(name).alias("source"), *POINT_COLUMNS)
         out = part if out is None else out.unionByName(part)
     out = out.withColumn("day", F.to_date("ts"))
-    tb.replace_partitions(out, os.path.join(state, "archive"), ["day"])
-    return out
+    path = os.path.join(state, "archive")
+    tb.replace_partitions(out, path, ["day"])
+    return spark.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
 def metric_delivery_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
