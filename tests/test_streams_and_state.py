@@ -24,6 +24,25 @@ def test_session_stream_equals_batch_and_restarts_cleanly(spark, tiny, state_dir
     assert again == want
 
 
+def test_session_stream_over_a_backlog_in_bounded_batches(spark, tiny, state_dir):
+    # A landing folder of three files, each holding whole polls, appended in time order.
+    requests = read_telemetry(spark, "session_requests", tiny)
+    polls = sorted(r[0] for r in requests.select("collected_at").distinct().collect())
+    cuts = [polls[0], polls[len(polls) // 3], polls[2 * len(polls) // 3], None]
+    landing = os.path.join(state_dir, "landing")
+    for lo, hi in zip(cuts, cuts[1:]):
+        part = requests.where(F.col("collected_at") >= lo)
+        if hi is not None:
+            part = part.where(F.col("collected_at") < hi)
+        part.coalesce(1).write.mode("append").parquet(os.path.join(landing, "session_requests.parquet"))
+    want = rows_of(sessions.session_duration_points(requests).collect())
+    run = os.path.join(state_dir, "run")
+    got = rows_of(streams.session_tracker_stream(spark, landing, run, files_per_batch=1).collect())
+    assert got == want
+    batches = [n for n in os.listdir(os.path.join(run, "checkpoint", "offsets")) if n.isdigit()]
+    assert len(batches) == 3
+
+
 def test_transaction_stream_equals_batch(spark, tiny, state_dir):
     counters_df = read_telemetry(spark, "os_counters", tiny)
     want = rows_of(transactions.transaction_deviation_points(counters_df).collect())
