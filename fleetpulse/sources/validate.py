@@ -10,6 +10,7 @@ go to a quarantine table with a reason; the good rows pass on unchanged.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -43,7 +44,8 @@ def _arrow_matches(declared: T.StructType):
         if isinstance(dt, T.BinaryType):
             return lambda t: pa.types.is_binary(t) or pa.types.is_large_binary(t)
         if isinstance(dt, T.TimestampType):
-            return lambda t: pa.types.is_timestamp(t) and t.tz is not None
+            # INT96 and NTZ footers carry no zone; Spark still reads them as instants.
+            return pa.types.is_timestamp
         if isinstance(dt, T.DecimalType):
             return lambda t: pa.types.is_decimal(t) and t.scale == dt.scale
         return lambda t: True
@@ -99,12 +101,16 @@ def sample_problems() -> Column:
 def read_validated(spark: SparkSession, kind: str, location: str, quarantine_dir: str,
                    problems: Column | None = None) -> DataFrame:
     """Good rows of ``kind`` with their declared types; rejected files and bad rows are
-    appended to ``quarantine_dir/files`` and ``quarantine_dir/rows``."""
+    appended to ``quarantine_dir/files`` and ``quarantine_dir/rows``, partitioned
+    by ``kind`` (each kind has its own row schema); the file verdicts of one
+    read also get a ``run_id`` of their own, and only those decide which files
+    this read takes."""
     declared = SCHEMAS[kind]
     files = spark.read.format("parquet").load(table_path(location, kind)).inputFiles()
     verdicts = check_files(spark, list(files), declared)
-    verdicts.write.mode("append").parquet(os.path.join(quarantine_dir, "files"))
-    verdicts = spark.read.schema(_FILE_CHECK).parquet(os.path.join(quarantine_dir, "files"))
+    run = os.path.join(quarantine_dir, "files", f"kind={kind}", f"run_id={uuid.uuid4().hex[:12]}")
+    verdicts.write.mode("error").parquet(run)
+    verdicts = spark.read.schema(_FILE_CHECK).parquet(run)
     accepted = [r.path for r in verdicts.where("accepted").select("path").distinct().collect()]
     if not accepted:
         return spark.createDataFrame([], declared)
@@ -112,5 +118,5 @@ def read_validated(spark: SparkSession, kind: str, location: str, quarantine_dir
     reason = problems if problems is not None else sample_problems()
     tagged = rows.withColumn("_reason", reason)
     (tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-     .write.mode("append").parquet(os.path.join(quarantine_dir, "rows")))
+     .write.mode("append").parquet(os.path.join(quarantine_dir, "rows", f"kind={kind}")))
     return tagged.where(F.col("_reason").isNull()).drop("_reason")

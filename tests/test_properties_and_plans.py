@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +84,25 @@ def test_validated_read_keeps_every_row_accounted(spark, odd, state_dir):
     assert good.where(F.isnan("cooked_value") | F.col("ts").isNull()).count() == 0
 
 
+def test_validated_reads_share_a_quarantine_without_mixing_kinds(spark, tiny, state_dir):
+    from fleetpulse.sources import validate
+    # A landing folder with one good file and one written by a collector with other columns.
+    landing = os.path.join(state_dir, "landing")
+    waits = read_telemetry(spark, "wait_stats", tiny)
+    waits.coalesce(1).write.parquet(os.path.join(landing, "wait_stats.parquet"))
+    waits.select("server", F.col("wait_type").alias("wait_name")).coalesce(1).write.mode(
+        "append").parquet(os.path.join(landing, "wait_stats.parquet"))
+    read_telemetry(spark, "job_runs", tiny).coalesce(1).write.parquet(os.path.join(landing, "job_runs.parquet"))
+    q = os.path.join(state_dir, "quarantine")
+    runs = validate.read_validated(spark, "job_runs", landing, q, problems=F.lit(None).cast("string"))
+    got = validate.read_validated(spark, "wait_stats", landing, q, problems=F.lit(None).cast("string"))
+    assert runs.count() == read_telemetry(spark, "job_runs", tiny).count()
+    assert got.count() == waits.count()
+    verdicts = spark.read.parquet(os.path.join(q, "files"))
+    by_kind = {(r["kind"], r["accepted"]): r["count"] for r in verdicts.groupBy("kind", "accepted").count().collect()}
+    assert by_kind == {("job_runs", True): 1, ("wait_stats", True): 1, ("wait_stats", False): 1}
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
