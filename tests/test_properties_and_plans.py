@@ -117,6 +117,16 @@ def test_batch_plans_have_no_python_rows_or_cartesian_products(spark, tiny, name
     assert "BroadcastNestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("name", ["hot_files_daily_top10", "longest_requests_top10"])
+def test_top_k_reports_limit_each_group_before_the_shuffle(spark, tiny, name):
+    # A day of a large fleet holds many files; only the first k per map task may cross the shuffle.
+    plan = _plan(getattr(catalog, name)(spark, tiny))
+    limits = [line for line in plan.splitlines() if "WindowGroupLimit" in line]
+    assert any(line.rstrip().endswith("Partial") for line in limits)
+    partial = plan.index("Partial")
+    assert plan.rfind("Exchange", 0, partial) != -1
+
+
 def test_parquet_scans_prune_columns(spark, tiny):
     df = catalog.late_sample_report(spark, tiny)
     plan = df._jdf.queryExecution().executedPlan().toString()
