@@ -114,8 +114,10 @@ def custom_counter_metrics(counters: DataFrame, rules: DataFrame) -> DataFrame:
     """Name configured counters as points: no instance (NULL rule instance), one named
     instance, or ``ALL`` instances tagged ``<tag_by>:<instance>``.
 
-    The rule table is configuration of a few rows, so it is broadcast; the
-    counter name is the equi-join key and the instance test a residual condition.
+    The counter name is the equi-join key and the instance test a residual
+    condition. The rule table carries no hint: Spark broadcasts it when its
+    measured size is under the broadcast threshold (a few configured rows
+    always are) and shuffles both sides otherwise.
     """
     c = counters.dropDuplicates().withColumn("_cn", norm("counter_name")) \
         .withColumn("_inst", F.rtrim("instance_name"))
@@ -124,7 +126,7 @@ def custom_counter_metrics(counters: DataFrame, rules: DataFrame) -> DataFrame:
     inst_ok = (F.when(F.col("_rinst").isNull(), F.col("_inst") == "")
                .when(F.col("_rinst") == "ALL", F.lit(True))
                .otherwise(F.col("_inst") == F.col("_rinst")))
-    j = c.join(F.broadcast(r), (F.col("_cn") == F.col("_rcn")) & inst_ok, "inner")
+    j = c.join(r, (F.col("_cn") == F.col("_rcn")) & inst_ok, "inner")
     tags = F.when(F.col("_rinst") == "ALL",
                   F.array(F.concat(F.col("_tag_by"), F.lit(":"), F.col("_inst")))) \
         .otherwise(F.array().cast("array<string>"))
