@@ -65,14 +65,15 @@ class Block:
         """The text of each word."""
         return np.repeat(np.arange(len(self)), np.diff(self.doc))
 
-    def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of the width words from each word on, and whether they lie in one text."""
+    def windows(self, width: int, salt: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of the width words from each word on, and whether they lie in one text.
+        Another salt gives an independent hash."""
         n = len(self.hashes)
         if n < width:
             return np.zeros(n, np.uint64), np.zeros(n, bool)
         up, down = _power_tables(n + 1)
         sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(self.hashes * up[:n], out=sums[1:])
+        np.cumsum((mix(self.hashes + np.uint64(salt)) if salt else self.hashes) * up[:n], out=sums[1:])
         out = np.zeros(n, np.uint64)
         m = n - width + 1
         out[:m] = mix((sums[width:] - sums[:m]) * down[:m] + np.uint64(width))
