@@ -3,8 +3,8 @@
 A group may hold any share of all rows. It is cut into blocks of bounded size; its
 leader (the smallest id) joins every block. Inside a block, members are compared until
 no pair of different classes is left open. Then only the members of large groups that
-did not end up in their leader's class still have to meet the other blocks. A group of
-true copies thus costs time in proportion to its size, and no link is lost.
+are not like their leader still have to meet the other blocks. A group of true copies
+thus costs time in proportion to its size, and no link is lost.
 """
 
 from __future__ import annotations
@@ -16,73 +16,70 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetpulse.llm.components import connected_components
 from fleetpulse.llm.storage import written
 
 BLOCK_ROWS = 256
+#: Roles of a row in its block: tied to the leader already, or still to be compared with all others.
+PLAIN, TIED, ASKED = 0, 1, 2
 
 #: Makes, of a column of payloads, a test of pairs: (rows, rows) -> whether each pair is alike.
 Comparer = Callable[[pa.Array], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray, low: np.ndarray | None = None) -> np.ndarray:
-    """The smallest index that each of n nodes is tied to."""
-    low = np.arange(n) if low is None else low
-    while len(a):
-        new = low.copy()
-        np.minimum.at(new, a, low[b])
-        np.minimum.at(new, b, low[a])
-        new = new[new]
-        if (new == low).all():
-            break
-        low = new
-    return low
-
-
-def _tie_block(rows: np.ndarray, queries: np.ndarray | None, alike) -> tuple[np.ndarray, np.ndarray]:
-    """Ties among rows: between queries and all, or enough to connect all that are alike."""
+def _tie_block(rows: np.ndarray, role: np.ndarray, alike) -> tuple[np.ndarray, np.ndarray]:
+    """Ties among rows: between the asked ones and all others, or without any asked,
+    enough to connect all that are alike."""
     n, left, right = len(rows), [], []
     low, open_ = np.arange(n), np.ones(n, bool)
-    while True:
-        if queries is not None:
-            at, queries = queries[:1], queries[1:]
+    asked = np.flatnonzero(role == ASKED).tolist()
+    late = bool(asked)
+    if (role == TIED).any():
+        low[role == TIED] = np.flatnonzero(role == TIED)[0]
+    while late or open_.any():
+        if late:
+            if not asked:
+                break
+            at = asked.pop()
         else:
             # Leave the class with most open members for last: the pairs inside it need no test.
             sizes = np.bincount(low[open_], minlength=n)
-            at = np.flatnonzero(open_ & (low != np.argmax(sizes)))[:1] if left else np.zeros(1, np.int64)
-        if not len(at):
-            break
-        others = np.flatnonzero(low != low[at[0]])
-        hit = others[alike(np.full(len(others), rows[at[0]]), rows[others])]
-        left.append(np.full(len(hit), at[0]))
+            rest = np.flatnonzero(open_ & (low != np.argmax(sizes))) if left else np.zeros(1, np.int64)
+            if not len(rest):
+                break
+            at = rest[0]
+        others = np.flatnonzero(low != low[at])
+        hit = others[alike(np.full(len(others), rows[at]), rows[others])]
+        hit = hit[np.unique(low[hit], return_index=True)[1]]  # one tie to a class is enough
+        left.append(np.full(len(hit), at))
         right.append(hit)
-        low = _roots(n, left[-1], hit, low)
+        for one in np.unique(low[hit]):
+            low[low == one] = low[at]
         open_[at] = False
     return (np.concatenate(left), np.concatenate(right)) if left else (np.zeros(0, int), np.zeros(0, int))
 
 
 def _tie(comparer: Comparer):
-    """Over rows sorted by group (key, id, query, payload): ties of two ids each."""
+    """Over rows sorted by group (key, id, role, payload): ties of two ids each."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
 
         def ties(table: pa.Table) -> pa.RecordBatch:
             key, ids = table["key"].to_numpy(), table["id"].to_numpy()
-            query = table["query"].to_numpy(zero_copy_only=False)
+            role = table["role"].to_numpy()
             first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
             sizes = np.diff(np.append(first, len(key)))
             alike = comparer(table["payload"].combine_chunks())
             # All members against the first of their group at once; most groups need no more.
             leader = np.repeat(first, sizes)
-            rows = np.flatnonzero(leader != np.arange(len(key)))
+            late = np.maximum.reduceat(role, first) > PLAIN
+            rows = np.flatnonzero((leader != np.arange(len(key))) & ~np.repeat(late, sizes))
             ok = alike(rows, leader[rows])
             a, b = [ids[rows[ok]]], [ids[leader[rows[ok]]]]
-            failed = np.unique(leader[rows[~ok]])
-            for f, n in zip(first, sizes, strict=True):
-                if n > 2 and f in failed:
+            unlike = np.isin(first, leader[rows[~ok]]) & (sizes > 2)
+            for f, n, is_open in zip(first, sizes, unlike | late, strict=True):
+                if is_open:
                     own = np.arange(f, f + n)
-                    asked = np.flatnonzero(query[own])
-                    i, j = _tie_block(own, asked if len(asked) else None, alike)
+                    i, j = _tie_block(own, role[own], alike)
                     a.append(ids[own[i]])
                     b.append(ids[own[j]])
             a, b = np.concatenate(a), np.concatenate(b)
@@ -110,12 +107,12 @@ def tie_alike(members: DataFrame, comparer: Comparer, name: str) -> DataFrame:
     id occurs once in a group. ``comparer`` must give the same answer for a pair in either order.
     """
     def compared(rows: DataFrame, *key: str) -> DataFrame:
-        rows = rows.select(F.xxhash64(*key).alias("key"), "id", "query", "payload")
+        rows = rows.select(F.xxhash64(*key).alias("key"), "id", "role", "payload")
         return rows.repartition("key").sortWithinPartitions("key", "id").mapInArrow(_tie(comparer), "a long, b long")
 
     sizes = members.groupBy("group_key").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1")
     sizes = sizes.select("group_key", "leader", F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"))
-    members = members.join(sizes, "group_key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("query", F.lit(False))
+    members = members.join(sizes, "group_key").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).withColumn("role", F.lit(PLAIN))
     all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
     spread = members.withColumn("block", F.explode(F.when(F.col("id") == F.col("leader"), all_blocks).otherwise(F.array("block"))))
     ties = written(compared(spread, "group_key", "block").distinct(), f"{name}-ties")
@@ -123,14 +120,14 @@ def tie_alike(members: DataFrame, comparer: Comparer, name: str) -> DataFrame:
     large = written(members.where("blocks > 1"), f"{name}-large-groups")
     if large.isEmpty():
         return ties
-    classes = connected_components(ties)
-    leaders = large.where("id = leader").join(classes, "id").select("group_key", F.col("component").alias("main"))
-    apart = large.select("group_key", "id").join(classes, "id", "left").join(leaders, "group_key", "left").where("NOT component <=> main OR main IS NULL")
+    direct = ties.selectExpr("a AS id", "b AS leader").union(ties.selectExpr("b", "a")).distinct().withColumn("tied", F.lit(True))
+    tied = F.col("tied").isNotNull() | (F.col("id") == F.col("leader"))
+    large = written(large.drop("role").join(direct, ["id", "leader"], "left").withColumn("role", F.when(tied, TIED).otherwise(PLAIN)), f"{name}-led-groups")
     # Those apart from their leader meet every block, in portions of bounded size.
+    apart = large.where(F.col("role") == PLAIN)
     portions = apart.groupBy("group_key").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("portions"))
-    asked = apart.select("group_key", "id").join(portions, "group_key")
-    asked = (large.join(asked, ["group_key", "id"]).withColumn("portion", F.pmod(F.xxhash64("id"), F.col("portions")).cast("int"))
-             .withColumn("block", F.explode(all_blocks)).withColumn("query", F.lit(True)))
+    asked = (apart.join(portions, "group_key").withColumn("portion", F.pmod(F.xxhash64("id"), F.col("portions")).cast("int"))
+             .withColumn("block", F.explode(all_blocks)).withColumn("role", F.lit(ASKED)))
     met = large.join(portions, "group_key").withColumn("portion", F.explode(F.sequence(F.lit(0), F.col("portions") - 1)))
-    columns = ["group_key", "block", "portion", "id", "query", "payload"]
+    columns = ["group_key", "block", "portion", "id", "role", "payload"]
     return ties.union(written(compared(asked.select(columns).union(met.select(columns)), "group_key", "block", "portion").distinct(), f"{name}-late-ties"))

@@ -14,19 +14,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has the columns a and b (long), in any direction, repeated or not; links
     of an id with itself and links with a null are ignored. Returns id and component
     for every id with a link to another one. Each round ties every id's neighbours to
-    the smallest of them (first the larger neighbours, then the smaller), which takes
+    the smallest of them (first the smaller neighbours, then the larger), which takes
     a logarithmic number of rounds; hot ids are met by sums before the shuffle.
     """
     links = written(links.where("a != b").selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct(), "links")
     size = lambda: tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
     before = size()
     while before[0]:
-        both = links.union(links.select("b", "a"))
+        low = links.groupBy("a").agg(F.min("b").alias("low"))
+        small = links.join(low, "a").where("b != low").selectExpr("b AS a", "low AS b").union(low.selectExpr("a", "low AS b")).distinct()
+        both = small.union(small.select("b", "a"))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.join(low, "a").where("b > a").selectExpr("b AS a", "low AS b").where("a != b").distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a").selectExpr("b AS a", "low AS b").where("a != b").union(low.selectExpr("a", "low AS b"))
-        links = written(small.distinct(), "links")
+        links = written(both.join(low, "a").where("b > a").selectExpr("b AS a", "low AS b").distinct(), "links")
         now = size()
         if now == before:
             break

@@ -138,20 +138,30 @@ def _similar_texts(rarity: np.ndarray, similarity: float):
             keys.append(key)
             weights.append(_weights(key, times, rarity))
             sizes.append(np.bincount(text, minlength=len(block)))
-        keys, weights = np.concatenate(keys), np.concatenate(weights).astype(np.float64)
-        edges = np.append(0, np.cumsum(np.concatenate(sizes)))
-        totals = np.append(0, np.cumsum(weights))
+        # Shingles as numbers from 0 on, so that a text's weights can stand in a table.
+        names, codes = np.unique(np.concatenate(keys), return_inverse=True)
+        weights = np.concatenate(weights).astype(np.float64)
+        sizes = np.concatenate(sizes)
+        start = np.cumsum(sizes) - sizes
+        totals = np.add.reduceat(np.append(weights, 0), start) * (sizes > 0)
+        table = np.zeros(len(names))
 
         def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             out = np.zeros(len(a), bool)
-            for i, (x, y) in enumerate(zip(a, b, strict=True)):
-                own, other = slice(edges[x], edges[x + 1]), slice(edges[y], edges[y + 1])
-                all_x, all_y = totals[own.stop] - totals[own.start], totals[other.stop] - totals[other.start]
-                if min(all_x, all_y) < similarity * max(all_x, all_y) - 1e-6:
-                    continue
-                _, p, q = np.intersect1d(keys[own], keys[other], assume_unique=True, return_indices=True)
-                shared = np.minimum(weights[own][p], weights[other][q]).sum()
-                out[i] = shared >= similarity * (all_x + all_y - shared) - 1e-6
+            if len(np.unique(a)) > len(np.unique(b)):
+                a, b = b, a
+            able = np.flatnonzero(np.minimum(totals[a], totals[b]) >= similarity * np.maximum(totals[a], totals[b]) - 1e-6)
+            able = able[np.argsort(a[able], kind="stable")]
+            edges = np.flatnonzero(np.append(True, np.diff(a[able]) != 0)) if len(able) else able
+            for pairs in np.split(able, edges[1:]) if len(able) else ():
+                x, others = a[pairs[0]], b[pairs]
+                own = slice(start[x], start[x] + sizes[x])
+                table[codes[own]] = weights[own]
+                ends = np.cumsum(sizes[others])
+                at = np.arange(ends[-1]) + np.repeat(start[others] - ends + sizes[others], sizes[others])
+                shared = np.add.reduceat(np.minimum(weights[at], table[codes[at]]), ends - sizes[others])
+                out[pairs] = shared >= similarity * (totals[x] + totals[others] - shared) - 1e-6
+                table[codes[own]] = 0
             return out
         return alike
     return comparer
@@ -176,7 +186,7 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     members = keyed.select(F.explode(bands).alias("group_key"), "id")
     shared = members.groupBy("group_key").agg(F.count("*").alias("n")).where("n > 1").select("group_key")
     members = members.join(shared, "group_key").join(keyed, "id").select("group_key", "id", "payload")
-    candidates = connected_components(tie_alike(members, lambda x: _equal_draws(x), "draws"))
+    candidates = connected_components(tie_alike(members, _equal_draws, "draws"))
 
     whole = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("payload"))
     whole = whole.join(candidates, "id").select(F.col("component").alias("group_key"), "id", "payload").dropDuplicates(["group_key", "id"])
