@@ -30,7 +30,9 @@ PERIOD = 21
 COVER = (0, 1, 4, 14, 16)
 ANCHOR = WINDOW - PERIOD + 1
 #: Hashes that a task holds before it sends them.
-HELD_HASHES = 1 << 21
+HELD_HASHES = 1 << 20
+#: Texts that are split into words at a time.
+HELD_TEXTS = 256
 
 #: Of a block and its row numbers: word positions to test, their hashes, and an independent hash that picks the part.
 Hashes = Callable[[Block, pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -177,7 +179,7 @@ def without_repeats(docs: DataFrame, digest: bool = False) -> DataFrame:
     result = f"doc_id {id_type}, n_words long, n_removed long, {last} string"
 
     def left(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, HELD_TEXTS) for b in batches for i in range(0, b.num_rows, HELD_TEXTS)):
             made = [_cut(text, _positions(places)) for text, places in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True)]
             words = [hashlib.sha256(w).hexdigest() if digest else w.decode() for *_, w in made]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([m[0] for m in made], pa.int64()), pa.array([m[1] for m in made], pa.int64()),
