@@ -153,7 +153,7 @@ def stale_servers(samples: DataFrame, as_of=None, limit_seconds: int = 6 * 3600)
     return last.where(age > limit_seconds).select("server", "last_ts", age.alias("age_s"))
 
 
-def distinct_series_estimate(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_series_estimate(samples: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per server and day: an estimate of distinct series (HyperLogLog++ sketches
     merged across partitions) and the exact row count."""
     series = F.xxhash64(F.lower("path"), F.col("instance_name"))

@@ -26,8 +26,7 @@ class DiskRules:
     excluded_mountpoint_re: str | None = None
     tag_by_filesystem: bool = False
     device_tag_re: tuple[tuple[str, str], ...] = ()
-    tags: tuple[str, ...] = ("team:cdo", "role:database")
-    service_check_rw: bool = False
+    tags: tuple[str, ...] = ()
 
 
 def disk_inventory(samples: DataFrame) -> DataFrame:
@@ -58,7 +57,7 @@ def _matches_from_start(col: Column, pattern: str) -> Column:
 
 def filter_and_tag_disks(disks: DataFrame, rules: DiskRules = DiskRules()) -> DataFrame:
     """Disks left after the exclusion rules, labelled by device or mount point, with
-    static, file-system and pattern-derived tags and a read-only flag."""
+    static, file-system and pattern-derived tags and a read-only flag (NULL if unknown)."""
     excluded = F.lit(False)
     if rules.excluded_filesystems:
         excluded = excluded | F.coalesce(
@@ -84,5 +83,24 @@ def filter_and_tag_disks(disks: DataFrame, rules: DiskRules = DiskRules()) -> Da
                          .otherwise(F.array().cast("array<string>")))
     tags = F.array_distinct(F.concat(*tag_parts)) if len(tag_parts) > 1 else tag_parts[0]
     return kept.select("server", "device", "mountpoint", "filesystem", label.alias("label"),
-                       F.coalesce(F.col("read_only"), F.lit(False)).alias("read_only"),
+                       "read_only",
                        tags.alias("tags"), "pct_free_space", "free_megabytes", "last_ts")
+
+
+def disk_check(volumes: DataFrame, excluded_filesystems: tuple[str, ...] = ("CDFS",)) -> DataFrame:
+    """Per server, poll and device: its mount points, how full it is and whether it is writable.
+
+    Several mount points or repeated rows of a device count as one volume. A volume with an
+    excluded file system (case ignored) is left out of that poll; an unknown one excludes
+    nothing, and an unknown read-only flag never counts as writable.
+    """
+    names = [f.lower() for f in excluded_filesystems]
+    excluded = F.coalesce(F.lower("file_system").isin(*names), F.lit(False)) if names else F.lit(False)
+    polls = volumes.groupBy("server", "collected_at", "device").agg(
+        F.sort_array(F.collect_set("mount_point")).alias("mount_points"), F.max("total_bytes").alias("total_bytes"),
+        F.min("free_bytes").alias("free_bytes"), F.bool_or("read_only").alias("read_only"), F.bool_or(excluded).alias("excluded"))
+    used = (F.col("total_bytes") - F.col("free_bytes")).cast("double")
+    status = F.when(F.col("read_only"), "CRITICAL").when(~F.col("read_only"), "OK").otherwise("UNKNOWN")
+    return polls.where("NOT excluded").select(
+        "server", "collected_at", "device", "mount_points", "total_bytes", "free_bytes",
+        F.when(F.col("total_bytes") != 0, F.try_divide(used, F.col("total_bytes"))).alias("in_use"), status.alias("rw_status"))

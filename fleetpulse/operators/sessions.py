@@ -90,7 +90,7 @@ def login_activity_daily(episodes: DataFrame) -> DataFrame:
              F.count_distinct(_fold("host_name")).alias("hosts"))
 
 
-def distinct_hosts_estimate(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_hosts_estimate(requests: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per server and day: estimated distinct client hosts and logins (HyperLogLog++),
     and the exact row count."""
     return requests.groupBy("server", utc_day("collected_at").alias("day")).agg(

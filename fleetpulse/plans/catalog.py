@@ -316,3 +316,8 @@ def filter_and_tag_disks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def telemetry_read_validate(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     quarantine_dir = quarantine_dir or new_run_dir(spark, "quarantine")
     return validate.read_validated(spark, "counter_samples", tables_dir, quarantine_dir)
+
+
+def disk_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How full each mounted volume is in every poll, and whether it has turned read-only."""
+    return disks.disk_check(_t(spark, tables_dir).disk_volumes)

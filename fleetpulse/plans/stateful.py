@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.points import POINT_COLUMNS
-from fleetpulse.operators import (availability, counters, fileio, jobs, replication, sessions,
+from fleetpulse.operators import (availability, fileio, jobs, replication, sessions,
                                   transactions, waits)
 from fleetpulse.session import new_run_dir
 from fleetpulse.sinks import payloads as pl
@@ -67,19 +67,37 @@ def deliver_points(points: DataFrame, state_dir: str, key_col: str, transport=No
 
 # --- job status -------------------------------------------------------------
 
+def _archive_job_runs(spark: SparkSession, tables_dir: str, archive_root: str, cutoff: int) -> DataFrame:
+    """The archive with the job-step runs since ``cutoff`` that it did not hold yet."""
+    t = Tables(spark, tables_dir)
+    history = jobs.job_history(t.job_runs, t.job_catalog, cutoff)
+    archive = _current_version(spark, archive_root, history.schema)
+    new = history.join(archive.select("server", "instance_id"), ["server", "instance_id"], "left_anti")
+    return _next_version(spark, archive_root, archive.unionByName(new))
+
+
+def job_archive_after_purge(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                            first_as_of: dt.datetime = dt.datetime(2026, 1, 15, tzinfo=dt.timezone.utc),
+                            as_of: dt.datetime = DEFAULT_JOB_STATUS_AS_OF) -> DataFrame:
+    """The job-step archive after two runs a month apart: the second adds new runs and
+    purges those older than a month."""
+    root = os.path.join(_state(spark, state_dir, "job-archive"), "archive")
+    for time in (first_as_of, as_of):
+        cutoff = jobs.month_cutoff(time)
+        archive = _next_version(spark, root, tb.purge_before(_archive_job_runs(spark, tables_dir, root, cutoff), "run_date", cutoff))
+    return archive.select("server", "instance_id", "jobname", "description", "job_id", "step_id", "step_name", "message",
+                          "sql_message_id", "run_duration", "run_time", "run_status", "run_status_descrip", "run_date", "category")
+
+
 def job_status_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                    as_of: dt.datetime = DEFAULT_JOB_STATUS_AS_OF, legacy_cutoff: bool = False,
                    deployment_tags=(), transport=None) -> DataFrame:
     """Archive new job-step history of the last month, emit one status gauge per unsent
     run step, mark delivered ones sent, and purge archive rows older than a month."""
     state = _state(spark, state_dir, "job-status")
-    t = Tables(spark, tables_dir)
     cutoff = jobs.month_cutoff(as_of, legacy_cutoff)
-    history = jobs.job_history(t.job_runs, t.job_catalog, cutoff)
     archive_root = os.path.join(state, "archive")
-    archive = _current_version(spark, archive_root, history.schema)
-    new = history.join(archive.select("server", "instance_id"), ["server", "instance_id"], "left_anti")
-    archive = _next_version(spark, archive_root, archive.unionByName(new))
+    archive = _archive_job_runs(spark, tables_dir, archive_root, cutoff)
     ledger_path = os.path.join(state, "ledger")
     ledger = tb.read_or_empty(spark, ledger_path, tb.LEDGER_SCHEMA)
     unsent = archive.join(ledger.where(F.col("kind") == "job_run").select(
@@ -162,15 +180,22 @@ def replication_status_job(spark: SparkSession, tables_dir: str,
 def availability_group_job(spark: SparkSession, tables_dir: str,
                            state_dir: str | None = None) -> DataFrame:
     """Own-replica health and per-database replica gauges per poll, after appending the
-    replica and database-replica snapshots to dated history tables."""
+    servers' own replicas to a dated history table."""
     state = _state(spark, state_dir, "availability")
     states = Tables(spark, tables_dir).ag_db_replicas
-    tb.append_history(availability.replica_status(states), os.path.join(state, "replica_history"))
-    tb.append_history(availability.database_replica_status(states),
-                      os.path.join(state, "database_replica_history"))
+    tb.append_history(availability.replica_history(states), os.path.join(state, "replica_history"))
     return availability.availability_points(states)
 
 
+def replica_status_history(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The history of the servers' own replicas, as read back after the availability job
+    has archived the table."""
+    state = _state(spark, state_dir, "availability")
+    availability_group_job(spark, tables_dir, state)
+    rows = tb.with_created_date(availability.replica_history(Tables(spark, tables_dir).ag_db_replicas))
+    return spark.read.schema(rows.schema).parquet(os.path.join(state, "replica_history")).select(rows.columns)
+
+
 def history_append(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Append replication monitor snapshots to a history table partitioned by date,
     with empty strings stored as NULL; returns the appended rows."""
@@ -226,12 +251,16 @@ def fleet_metric_archive(spark: SparkSession, tables_dir: str, state_dir: str |
 def metric_delivery_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                         transport=None, max_points: int = 100, retries: int = 3) -> DataFrame:
     """Send the wait-metric payloads to a transport from the executors and keep one
-    receipt per payload (written once, then read back)."""
+    receipt per payload (written once, then read back). A later run with the same state
+    sends only what has no successful receipt yet, and returns its own receipts."""
     state = _state(spark, state_dir, "delivery")
     transport = transport or pl.FileTransport(os.path.join(state, "outbox"))
     points = waits.wait_metrics_job(Tables(spark, tables_dir).wait_stats)
-    receipts = pl.deliver_series(pl.series_payloads(points, max_points), transport, retries)
-    return _persist(receipts, os.path.join(state, "receipts"))
+    folder = os.path.join(state, "receipts")
+    sent = tb.read_or_empty(spark, folder, pl.RECEIPT_SCHEMA).where("delivered").select("payload_id")
+    waiting = pl.with_payload_id(pl.series_payloads(points, max_points)).join(sent, "payload_id", "left_anti")
+    run = dt.datetime.now(dt.timezone.utc).strftime("run=%Y%m%dT%H%M%S%f")
+    return _persist(pl.deliver_series(waiting, transport, retries), os.path.join(folder, run))
 
 
 def session_duration_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
@@ -244,7 +273,3 @@ def session_duration_job(spark: SparkSession, tables_dir: str, state_dir: str |
     last = requests.groupBy("server").agg(F.max("collected_at").alias("last_poll"))
     tb.replace_partitions(final.join(last, ["server"], "left"), os.path.join(state, "state"), ["server"])
     return points
-
-
-def counter_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return counters.counter_metrics_job(Tables(spark, tables_dir).counter_samples)

@@ -86,32 +86,17 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     return path
 
 
-def _filesystem(root: str):
-    from pyarrow import fs as pafs
-    if root.startswith("file:"):
-        return pafs.LocalFileSystem(), root[5:]
-    if "://" in root:
-        return pafs.FileSystem.from_uri(root)
-    return pafs.LocalFileSystem(), root
-
-
-def _committed_versions(root: str) -> list[str]:
-    """Names of the ``vNNNNNN`` folders under ``root`` whose write committed (a
-    ``_SUCCESS`` marker exists); a folder left by a failed write is skipped."""
-    from pyarrow import fs as pafs
-    try:
-        filesystem, base = _filesystem(root)
-        infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-    except (OSError, ValueError):
+def _version_folders(root: str) -> list[tuple[str, bool]]:
+    """The ``vNNNNNN`` folders under ``root`` in order, and whether their write committed (a
+    ``_SUCCESS`` marker exists). Storage that cannot be reached raises an error."""
+    spark = SparkSession.active()
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(root)
+    storage = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not storage.exists(folder):
         return []
-    names = sorted(i.base_name for i in infos if i.type == pafs.FileType.Directory
-                   and i.base_name.startswith("v") and i.base_name[1:].isdigit())
-    done = []
-    for name in names:
-        marker = filesystem.get_file_info(f"{base.rstrip('/')}/{name}/_SUCCESS")
-        if marker.type == pafs.FileType.File:
-            done.append(name)
-    return done
+    names = [s.getPath().getName() for s in storage.listStatus(folder) if s.isDirectory()]
+    return [(n, storage.exists(hadoop.Path(f"{root}/{n}/_SUCCESS"))) for n in sorted(names) if n[:1] == "v" and n[1:].isdigit()]
 
 
 def latest_version(root: str) -> tuple[int, str | None]:
@@ -120,15 +105,7 @@ def latest_version(root: str) -> tuple[int, str | None]:
     The number returned is the highest folder number seen, so a new version
     never reuses the name of a folder a failed write left behind.
     """
-    from pyarrow import fs as pafs
-    try:
-        filesystem, base = _filesystem(root)
-        infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
-        highest = max((int(i.base_name[1:]) for i in infos if i.base_name.startswith("v")
-                       and i.base_name[1:].isdigit()), default=0)
-    except (OSError, ValueError):
-        highest = 0
-    done = _committed_versions(root)
-    if not done:
-        return highest, None
-    return highest, os.path.join(root, done[-1])
+    found = _version_folders(root)
+    done = [name for name, committed in found if committed]
+    highest = int(found[-1][0][1:]) if found else 0
+    return highest, os.path.join(root, done[-1]) if done else None

@@ -67,6 +67,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("redo_queue_size", L), ("last_hardened_lsn", T.DecimalType(25, 0))),
     "process_snapshots": _schema(
         ("server", S), ("collected_at", TS), ("pid", L), ("name", S), ("cmdline", S), ("user", S)),
+    "disk_volumes": _schema(
+        ("server", S), ("collected_at", TS), ("device", S), ("mount_point", S), ("file_system", S),
+        ("read_only", B), ("total_bytes", L), ("free_bytes", L)),
 }
 
 # The event-time column of each table.
@@ -75,7 +78,7 @@ EVENT_TIME = {
     "wait_stats": "collected_at", "file_io_stats": "collected_at",
     "session_requests": "collected_at", "job_activity": "collected_at",
     "repl_monitor": "collected_at", "ag_db_replicas": "collected_at",
-    "process_snapshots": "collected_at",
+    "process_snapshots": "collected_at", "disk_volumes": "collected_at",
 }
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,16 +56,18 @@ def _arrow_matches(declared: T.StructType):
     def check(path: str) -> tuple[bool, str]:
         import pyarrow.parquet as pq
         from pyarrow import fs as pafs
-        try:
-            if path.startswith("file:"):
-                schema = pq.read_schema(path[5:])
-            elif "://" in path:
-                filesystem, inner = pafs.FileSystem.from_uri(path)
-                schema = pq.read_schema(inner, filesystem=filesystem)
-            else:
-                schema = pq.read_schema(path)
-        except Exception as exc:  # unreadable footer: reject the file
-            return False, f"unreadable: {type(exc).__name__}"
+        if path.startswith("file:"):
+            filesystem, inner = pafs.LocalFileSystem(), unquote(urlsplit(path).path)
+        elif "://" in path:
+            filesystem, inner = pafs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+        else:
+            filesystem, inner = pafs.LocalFileSystem(), path
+        # A file that cannot be opened fails the read; only one that is no parquet file is rejected.
+        with filesystem.open_input_file(inner) as file:
+            try:
+                schema = pq.read_schema(file)
+            except pa.ArrowInvalid as exc:
+                return False, f"unreadable: {type(exc).__name__}"
         for name, ok in checks.items():
             if name not in schema.names:
                 return False, f"missing column {name}"
@@ -111,7 +114,7 @@ def read_validated(spark: SparkSession, kind: str, location: str, quarantine_dir
     run = os.path.join(quarantine_dir, "files", f"kind={kind}", f"run_id={uuid.uuid4().hex[:12]}")
     verdicts.write.mode("error").parquet(run)
     verdicts = spark.read.schema(_FILE_CHECK).parquet(run)
-    accepted = [r.path for r in verdicts.where("accepted").select("path").distinct().collect()]
+    accepted = [unquote(r.path) for r in verdicts.where("accepted").select("path").distinct().collect()]
     if not accepted:
         return spark.createDataFrame([], declared)
     rows = spark.read.schema(declared).parquet(*accepted)

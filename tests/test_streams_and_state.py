@@ -6,11 +6,13 @@ import datetime as dt
 import os
 
 import pyspark.sql.functions as F
+import pytest
 
 from fleetpulse.operators import counters, sessions, transactions
 from fleetpulse.plans import stateful
 from fleetpulse.sinks import tables as tb
 from fleetpulse.sources.telemetry import read_telemetry
+from fleetpulse.sources.validate import read_validated
 from fleetpulse.streaming import jobs as streams
 from tests.conftest import rows_of
 
@@ -126,3 +128,46 @@ def test_session_job_persists_final_state(spark, tiny, state_dir):
     cols = ["server", "session_id", "command", "source_host", "login_name", "db", "elapsedtime_sec",
             "createdate", "updatedate"]
     assert rows_of(kept.select(*cols).collect()) == rows_of(sessions.session_state(requests).collect())
+
+
+def test_records_of_a_backlog_in_several_files(spark, tiny, tmp_path):
+    """Old history that lands late, one file per micro-batch, loses no record."""
+    runs, errors = (read_telemetry(spark, k, tiny) for k in ("job_runs", "repl_errors"))
+    parts = runs.orderBy(F.desc("run_date"), "instance_id").repartitionByRange(3, F.desc("run_date"))
+    parts.write.parquet(str(tmp_path / "job_runs"))
+    errors.coalesce(1).write.parquet(str(tmp_path / "repl_errors"))
+    expected = runs.select("server", "instance_id").distinct().count() + errors.select("server", "id").distinct().count()
+    assert streams.new_records_stream(spark, str(tmp_path), str(tmp_path / "state"), files_per_batch=1).count() == expected
+    whole = streams.failed_job_alert_stream(spark, tiny, str(tmp_path / "alerts-whole")).count()
+    runs_only = tmp_path / "alerts"
+    parts.write.parquet(str(runs_only / "job_runs"))
+    read_telemetry(spark, "job_catalog", tiny).write.parquet(str(runs_only / "job_catalog"))
+    assert streams.failed_job_alert_stream(spark, str(runs_only), str(tmp_path / "alerts-state"), files_per_batch=1).count() == whole
+
+
+def test_second_delivery_sends_only_what_failed(spark, tiny, state_dir):
+    failed = stateful.metric_delivery_job(spark, tiny, state_dir, transport=Refusing(), retries=0)
+    assert failed.where("delivered").count() == 0 < failed.count()
+    assert stateful.metric_delivery_job(spark, tiny, state_dir).where("delivered").count() == failed.count()
+    assert stateful.metric_delivery_job(spark, tiny, state_dir).count() == 0
+    assert len([f for f in os.listdir(os.path.join(state_dir, "outbox")) if f.endswith(".json")]) == failed.count()
+
+
+def test_unreachable_storage_is_an_error(spark):
+    with pytest.raises(Exception):
+        tb.latest_version("unknown-scheme://nowhere/table")
+
+
+def test_archive_after_purge(spark, tiny, state_dir):
+    rows = stateful.job_archive_after_purge(spark, tiny, state_dir)
+    runs, jobs = (read_telemetry(spark, k, tiny) for k in ("job_runs", "job_catalog"))
+    expected = runs.where("run_date >= 20260115").join(jobs, ["server", "job_id"], "left_semi").select("server", "instance_id").distinct()
+    assert rows_of(rows.select("server", "instance_id").collect()) == rows_of(expected.collect())
+
+
+def test_validated_read_of_a_folder_with_a_space(spark, tiny, tmp_path):
+    samples = read_telemetry(spark, "counter_samples", tiny)
+    samples.write.parquet(str(tmp_path / "a b" / "counter_samples"))
+    good = read_validated(spark, "counter_samples", str(tmp_path / "a b"), str(tmp_path / "bad rows"))
+    bad = spark.read.parquet(str(tmp_path / "bad rows" / "rows"))
+    assert good.count() + bad.count() == samples.count() and good.count() > 0
