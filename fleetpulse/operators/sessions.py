@@ -16,6 +16,9 @@ a row created at poll ``c`` is deleted at the first poll ``t >= expiry(c)``
 (the first poll more than two days after ``c``) whose previous poll left it at
 0. Segments are found in one sorted pass per partition (a key holds at most
 one row per poll of the server), and expanded to one point per poll they span.
+
+A run can resume from saved state: a saved row counts as seen at its server's last
+poll, with the expiry that its own creation date gives it.
 """
 
 from __future__ import annotations
@@ -101,6 +104,21 @@ def distinct_hosts_estimate(requests: DataFrame, rsd: float = 0.02) -> DataFrame
 
 # --- session tracker ------------------------------------------------------
 
+#: Saved tracker state: tracked rows and, without a creation date, one row per server for its last poll.
+SAVED_SCHEMA = T.StructType([
+    T.StructField("server", T.StringType()), T.StructField("session_id", T.IntegerType()),
+    T.StructField("command", T.StringType()), T.StructField("source_host", T.StringType()),
+    T.StructField("login_name", T.StringType()), T.StructField("db", T.StringType()),
+    T.StructField("elapsedtime_sec", T.LongType()), T.StructField("createdate", T.TimestampType()),
+    T.StructField("updatedate", T.TimestampType()), T.StructField("last_poll", T.TimestampType()),
+])
+
+
+def saved_sessions(saved: DataFrame) -> DataFrame:
+    """The tracked rows of saved state."""
+    return saved.where(F.col("createdate").isNotNull()).drop("last_poll")
+
+
 def indexed_polls(requests: DataFrame, expiry_days: int = 2) -> DataFrame:
     """The server's polls numbered in time order, each with ``expire_idx``: the index of
     the first poll more than ``expiry_days`` after it, and the server's last index.
@@ -122,6 +140,7 @@ _SEGMENT_SCHEMA = T.StructType([
     T.StructField("server", T.StringType()), T.StructField("session_id", T.IntegerType()),
     T.StructField("command", T.StringType()), T.StructField("source_host", T.StringType()),
     T.StructField("login_name", T.StringType()), T.StructField("db", T.StringType()),
+    T.StructField("created", T.LongType()),
     T.StructField("start_idx", T.LongType()), T.StructField("end_idx", T.LongType()),
 ])
 
@@ -160,14 +179,14 @@ def _segments_in_partition(batches):
     def walk(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
         keys = list(pdf[cols].itertuples(index=False, name=None))
-        idx, el, ex, la = (pdf[c].tolist() for c in ("idx", "elapsed", "expire_idx", "last_idx"))
+        idx, el, ex, la, made = (pdf[c].tolist() for c in ("idx", "elapsed", "expire_idx", "last_idx", "created"))
         start = 0
         for i in range(1, len(keys) + 1):
             if i == len(keys) or keys[i] != keys[start]:
                 for s, e in _walk(idx[start:i], el[start:i], ex[start:i], int(la[start])):
-                    out.append((*keys[start], s, e))
+                    out.append((*keys[start], made[bisect.bisect_left(idx, s, start, i)], s, e))
                 start = i
-        return pd.DataFrame(out, columns=[*cols, "start_idx", "end_idx"])
+        return pd.DataFrame(out, columns=[*cols, "created", "start_idx", "end_idx"])
 
     for pdf in batches:
         if held is not None:
@@ -183,26 +202,47 @@ def _segments_in_partition(batches):
         yield walk(held.reset_index(drop=True))
 
 
-def tracked_rows(requests: DataFrame, expiry_days: int = 2,
-                 keep=None) -> tuple[DataFrame, tuple[DataFrame, DataFrame]]:
+def _saved_sightings(saved: DataFrame, polls: DataFrame) -> DataFrame:
+    """Saved rows as seen at their server's last poll, with the expiry of their creation date."""
+    created = polls.select("server", F.col("collected_at").alias("createdate"), "expire_idx", "last_idx")
+    last = polls.select("server", F.col("collected_at").alias("last_poll"), "idx")
+    return (saved.where(F.col("createdate").isNotNull()).join(created, ["server", "createdate"]).join(last, ["server", "last_poll"])
+            .select("server", *KEY, "elapsedtime_sec", F.unix_micros("createdate").alias("created"), "idx", "expire_idx", "last_idx"))
+
+
+def tracked_rows(requests: DataFrame, expiry_days: int = 2, keep=None,
+                 saved: DataFrame | None = None) -> tuple[DataFrame, tuple[DataFrame, DataFrame]]:
     """Lifetimes of every tracked row: ``(segments, polls)``.
 
-    ``segments`` has the key, ``start_idx``/``end_idx`` (inclusive poll indexes),
-    ``keyed`` (False for rows with a NULL key part) and, for those, the
-    elapsed time seen when inserted (``first_elapsed``). ``keep``, when given,
+    ``segments`` has the key, the creation time (``created``, in microseconds),
+    ``start_idx``/``end_idx`` (inclusive poll indexes), ``keyed`` (False for rows with
+    a NULL key part) and, for those, the elapsed time seen when inserted
+    (``first_elapsed``). ``polls`` tells which polls are ``new``: with ``saved`` state
+    only those after each server's last poll are applied. ``keep``, when given,
     is applied to the polls, the sightings and the segments as each is built
     (for example ``DataFrame.checkpoint``), so each is computed once.
     """
     keep = keep or (lambda d: d)
     r = requests.dropDuplicates()
-    polls = keep(indexed_polls(r, expiry_days))
-    act = active_requests(r)
-    act = act.join(polls, ["server", "collected_at"], "inner")
+    if saved is None:
+        polls = indexed_polls(r, expiry_days).withColumn("new", F.lit(True))
+    else:
+        last = saved.where(F.col("createdate").isNull()).select("server", "last_poll")
+        r = r.join(last, ["server"], "left").where(F.col("last_poll").isNull() | (F.col("collected_at") > F.col("last_poll"))).drop("last_poll")
+        # Earlier polls that the saved rows refer to take part in the numbering.
+        earlier = saved.select("server", F.explode(F.array("createdate", "last_poll")).alias("collected_at")).where(F.col("collected_at").isNotNull())
+        polls = indexed_polls(r.select("server", "collected_at").unionByName(earlier), expiry_days).join(last, ["server"], "left")
+        polls = polls.withColumn("new", F.col("last_poll").isNull() | (F.col("collected_at") > F.col("last_poll"))).drop("last_poll")
+    polls = keep(polls)
+    act = active_requests(r).join(polls.drop("new"), ["server", "collected_at"], "inner")
+    act = act.select("server", *KEY, "elapsedtime_sec", F.unix_micros("collected_at").alias("created"), "idx", "expire_idx", "last_idx")
+    if saved is not None:
+        act = act.unionByName(_saved_sightings(saved, polls))
     keyed_cond = F.lit(True)
     for k in KEY:
         keyed_cond = keyed_cond & F.col(k).isNotNull()
     sightings = (act.where(keyed_cond)
-                 .groupBy("server", *KEY, "idx", "expire_idx", "last_idx")
+                 .groupBy("server", *KEY, "created", "idx", "expire_idx", "last_idx")
                  .agg(F.max("elapsedtime_sec").alias("elapsed")))
     sightings = keep(sightings)
     seg = (sightings.repartition(*_SEGMENT_KEY)
@@ -215,7 +255,7 @@ def tracked_rows(requests: DataFrame, expiry_days: int = 2,
     end_plus = (F.when(exp > start + 1, exp)
                 .when(F.col("elapsedtime_sec") > 0, start + 2)
                 .otherwise(start + 1))
-    loose = loose.select("server", *KEY, start.alias("start_idx"),
+    loose = loose.select("server", *KEY, "created", start.alias("start_idx"),
                          F.least(end_plus - 1, F.col("last_idx")).alias("end_idx"),
                          F.lit(False).alias("keyed"),
                          F.col("elapsedtime_sec").alias("first_elapsed"))
@@ -225,7 +265,7 @@ def tracked_rows(requests: DataFrame, expiry_days: int = 2,
 def _expand(segments: DataFrame, polls: DataFrame, sightings: DataFrame) -> DataFrame:
     """One row per tracked row and poll it is alive at, with its elapsed time there."""
     e = segments.withColumn("idx", F.explode(F.sequence("start_idx", "end_idx")))
-    e = e.join(polls.select("server", "idx", "collected_at"), ["server", "idx"], "inner")
+    e = e.join(polls.where("new").select("server", "idx", "collected_at"), ["server", "idx"], "inner")
     seen = sightings.select("server", *KEY, "idx", F.col("elapsed").alias("_seen"))
     e = e.join(seen, ["server", *KEY, "idx"], "left")
     elapsed = F.when(F.col("keyed"), F.coalesce("_seen", F.lit(0))) \
@@ -260,26 +300,26 @@ def final_state(segments: DataFrame, polls: DataFrame, sightings: DataFrame) ->
     """Tracked rows alive at each server's last poll, with their dates."""
     final = segments.join(polls.select("server", "last_idx").distinct(), ["server"], "inner") \
         .where(F.col("end_idx") == F.col("last_idx"))
-    created = polls.select("server", F.col("idx").alias("start_idx"),
-                           F.col("collected_at").alias("createdate"))
     updated = polls.select("server", F.col("idx").alias("end_idx"),
                            F.col("collected_at").alias("updatedate"))
     seen = sightings.select("server", *KEY, F.col("idx").alias("end_idx"), F.col("elapsed").alias("_seen"))
-    s = (final.join(created, ["server", "start_idx"], "inner")
-         .join(updated, ["server", "end_idx"], "inner")
+    s = (final.join(updated, ["server", "end_idx"], "inner")
          .join(seen, ["server", *KEY, "end_idx"], "left"))
     elapsed = F.when(F.col("keyed"), F.coalesce("_seen", F.lit(0))).otherwise(
         F.when(F.col("start_idx") == F.col("end_idx"), F.col("first_elapsed")).otherwise(0))
     return s.select("server", "session_id", "command", "source_host", "login_name", "db",
-                    elapsed.cast("long").alias("elapsedtime_sec"), "createdate", "updatedate")
+                    elapsed.cast("long").alias("elapsedtime_sec"),
+                    F.timestamp_micros("created").alias("createdate"), "updatedate")
 
 
 def tracker_outputs(requests: DataFrame, role: str = "", app: str = "", expiry_days: int = 2,
-                    checkpoint: bool = False) -> tuple[DataFrame, DataFrame]:
-    """``(points, final_state)`` from one computation of the tracked rows. With
-    ``checkpoint`` the segments, polls and sightings are checkpointed (reliably,
-    to the context's checkpoint folder) so both outputs reuse them."""
+                    checkpoint: bool = False, saved: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(points, state to save)`` from one computation of the tracked rows, resumed from
+    ``saved`` state if given. With ``checkpoint`` the segments, polls and sightings are
+    checkpointed (reliably, to the context's checkpoint folder) so both outputs reuse them."""
     keep = (lambda d: d.checkpoint()) if checkpoint else None
-    segments, (polls, sightings) = tracked_rows(requests, expiry_days, keep)
+    segments, (polls, sightings) = tracked_rows(requests, expiry_days, keep, saved)
     points = session_points(_expand(segments, polls, sightings), role, app)
-    return points, final_state(segments, polls, sightings)
+    last = polls.groupBy("server").agg(F.max("collected_at").alias("last_poll"))
+    state = final_state(segments, polls, sightings).join(last, ["server"]).unionByName(last, allowMissingColumns=True)
+    return points, state.select(SAVED_SCHEMA.fieldNames())

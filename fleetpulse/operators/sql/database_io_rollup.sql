@@ -1,22 +1,17 @@
 -- Per server, database and poll interval: data and log file I/O.
-WITH d AS (SELECT DISTINCT * FROM file_io_stats),
-n AS (SELECT *, count(*) OVER (PARTITION BY server, database_id, file_id, collected_at) AS n_at_poll FROM d),
-f AS (SELECT *, CASE WHEN max(n_at_poll) OVER (PARTITION BY server, database_id, file_id) > 1
-                     THEN physical_name END AS series FROM n),
-p AS (
-  SELECT *, LAG(collected_at) OVER w AS previous_at,
-         num_of_reads - LAG(num_of_reads) OVER w AS dr, num_of_writes - LAG(num_of_writes) OVER w AS dw,
-         io_stall_read_ms - LAG(io_stall_read_ms) OVER w AS dsr,
-         io_stall_write_ms - LAG(io_stall_write_ms) OVER w AS dsw
-  FROM f WINDOW w AS (PARTITION BY server, database_id, file_id, series ORDER BY collected_at)
-),
-v AS (SELECT *, coalesce(type_desc = 'LOG', false) AS is_log FROM p
-      WHERE previous_at IS NOT NULL AND dr >= 0 AND dw >= 0 AND dsr >= 0 AND dsw >= 0)
+WITH i AS ({file_latency_intervals}),
+t AS ({file_polls}),
+v AS (
+  SELECT i.*, coalesce(t.type_desc = 'LOG', false) AS is_log, d_read_stall_ms + d_write_stall_ms AS stall
+  FROM i JOIN t ON i.server = t.server AND i.database_id = t.database_id AND i.file_id = t.file_id
+               AND i.collected_at = t.collected_at AND i.physical_name IS NOT DISTINCT FROM t.physical_name
+  WHERE d_reads IS NOT NULL
+)
 SELECT server, database_id, collected_at,
-       CAST(sum(CASE WHEN NOT is_log THEN dr ELSE 0 END) AS BIGINT) AS data_reads,
-       CAST(sum(CASE WHEN NOT is_log THEN dw ELSE 0 END) AS BIGINT) AS data_writes,
-       CAST(sum(CASE WHEN NOT is_log THEN dsr + dsw ELSE 0 END) AS BIGINT) AS data_stall_ms,
-       CAST(sum(CASE WHEN is_log THEN dw ELSE 0 END) AS BIGINT) AS log_writes,
-       CAST(sum(CASE WHEN is_log THEN dsr + dsw ELSE 0 END) AS BIGINT) AS log_stall_ms,
+       CAST(sum(CASE WHEN NOT is_log THEN d_reads ELSE 0 END) AS BIGINT) AS data_reads,
+       CAST(sum(CASE WHEN NOT is_log THEN d_writes ELSE 0 END) AS BIGINT) AS data_writes,
+       CAST(sum(CASE WHEN NOT is_log THEN stall ELSE 0 END) AS BIGINT) AS data_stall_ms,
+       CAST(sum(CASE WHEN is_log THEN d_writes ELSE 0 END) AS BIGINT) AS log_writes,
+       CAST(sum(CASE WHEN is_log THEN stall ELSE 0 END) AS BIGINT) AS log_stall_ms,
        count(*) AS files
 FROM v GROUP BY server, database_id, collected_at

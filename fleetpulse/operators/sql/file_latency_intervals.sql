@@ -1,20 +1,11 @@
--- Latency of the I/O each file did between its consecutive polls; a file key that
--- two databases share in one poll is split by physical name.
-WITH d AS (SELECT DISTINCT * FROM file_io_stats),
-n AS (
-  SELECT *, count(*) OVER (PARTITION BY server, database_id, file_id, collected_at) AS n_at_poll FROM d
-),
-f AS (
-  SELECT *, CASE WHEN max(n_at_poll) OVER (PARTITION BY server, database_id, file_id) > 1
-                 THEN physical_name END AS series
-  FROM n
-),
+-- Latency of the I/O each file did between its consecutive polls.
+WITH f AS ({file_polls}),
 p AS (
   SELECT *, LAG(collected_at) OVER w AS previous_at,
          num_of_reads - LAG(num_of_reads) OVER w AS dr, num_of_writes - LAG(num_of_writes) OVER w AS dw,
          io_stall_read_ms - LAG(io_stall_read_ms) OVER w AS dsr,
          io_stall_write_ms - LAG(io_stall_write_ms) OVER w AS dsw
-  FROM f WINDOW w AS (PARTITION BY server, database_id, file_id, series ORDER BY collected_at)
+  FROM f WINDOW w AS (PARTITION BY server, database_id, file_id, physical_name ORDER BY collected_at)
 ),
 q AS (
   SELECT *, (dr < 0 OR dw < 0 OR dsr < 0 OR dsw < 0) AS restart FROM p WHERE previous_at IS NOT NULL

@@ -142,17 +142,25 @@ def replication_error_job(spark: SparkSession, tables_dir: str, state_dir: str |
 
 def transaction_deviation_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                               instance: str = "_Total") -> DataFrame:
-    """Hourly transaction deltas appended to a history table, deviation points from the
-    trailing 24 hours of history, and each server's newest deviation in a
-    current-value table."""
+    """Hourly transaction deltas in a history table, deviation points from the trailing 24
+    hours of history, and each server's newest deviation in a current-value table.
+
+    History holds one row per server and clock hour. An hour that was not over at an
+    earlier run gets its new delta; only the days with such changes are written again."""
     state = _state(spark, state_dir, "transactions")
     t = Tables(spark, tables_dir)
     deltas = transactions.hourly_transactions(t.os_counters, instance)
     history_path = os.path.join(state, "history")
+    deltas = deltas.withColumn("day", F.to_date("time"))
     history = tb.read_or_empty(spark, history_path, deltas.schema)
-    new = deltas.join(history.select("server", "time"), ["server", "time"], "left_anti")
-    new.write.mode("append").parquet(history_path)
-    history = spark.read.schema(deltas.schema).parquet(history_path)
+    days = deltas.join(history, deltas.columns, "left_anti").select("day").distinct()
+    hour = F.date_trunc("hour", "time").alias("hour")
+    kept = history.join(days, "day", "left_semi").select("*", hour).join(deltas.select("server", hour), ["server", "hour"], "left_anti")
+    changed = deltas.join(days, "day", "left_semi").unionByName(kept.drop("hour"))
+    # Written aside first: a partition must not be replaced while it is read.
+    run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    tb.replace_partitions(_persist(changed, os.path.join(state, "changed-days", run)), history_path, ["day"])
+    history = tb.read_or_empty(spark, history_path, deltas.schema).drop("day")
     with_avg = transactions.trailing_average(history)
     points = transactions.transaction_deviation(with_avg)
     dev = with_avg.withColumn("deviation", transactions.deviation_pct(
@@ -263,13 +271,29 @@ def metric_delivery_job(spark: SparkSession, tables_dir: str, state_dir: str | N
     return _persist(pl.deliver_series(waiting, transport, retries), os.path.join(folder, run))
 
 
+def _track_sessions(requests: DataFrame, state: str, role: str = "", app: str = "") -> tuple[DataFrame, DataFrame]:
+    """Resume the session tracker from the state saved under ``state``, apply the polls newer
+    than each server's last one and save the new state. Returns the new polls' points and
+    the saved rows: the tracked sessions and, with only ``last_poll`` set, one row per server."""
+    spark, root = requests.sparkSession, os.path.join(state, "state")
+    saved = _current_version(spark, root, sessions.SAVED_SCHEMA)
+    points, final = sessions.tracker_outputs(requests, role, app, checkpoint=True, saved=saved)
+    return points, _next_version(spark, root, final)
+
+
 def session_duration_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
                          role: str = "", app: str = "") -> DataFrame:
-    """Duration gauges of the session tracker replayed over every poll; the tracker's
-    table after each server's last poll is persisted with that poll."""
+    """Duration gauges of the session tracker for every poll since the last run with the same
+    state (at first: every poll). The tracker's table is saved for the next run."""
     state = _state(spark, state_dir, "sessions")
+    return _track_sessions(Tables(spark, tables_dir).session_requests, state, role, app)[0]
+
+
+def session_state_resume(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                         cut: dt.datetime = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """The session tracker's table after two runs: one over the polls before ``cut``, and one
+    that resumes from its saved state with the rest."""
+    state = _state(spark, state_dir, "sessions-resumed")
     requests = Tables(spark, tables_dir).session_requests
-    points, final = sessions.tracker_outputs(requests, role, app, checkpoint=True)
-    last = requests.groupBy("server").agg(F.max("collected_at").alias("last_poll"))
-    tb.replace_partitions(final.join(last, ["server"], "left"), os.path.join(state, "state"), ["server"])
-    return points
+    _track_sessions(requests.where(F.col("collected_at") < F.lit(cut)), state)
+    return sessions.saved_sessions(_track_sessions(requests, state)[1])

@@ -124,7 +124,7 @@ def test_session_job_persists_final_state(spark, tiny, state_dir):
     points = stateful.session_duration_job(spark, tiny, state_dir)
     requests = read_telemetry(spark, "session_requests", tiny)
     assert rows_of(points.collect()) == rows_of(sessions.session_duration_points(requests).collect())
-    kept = spark.read.parquet(os.path.join(state_dir, "state")).drop("last_poll")
+    kept = sessions.saved_sessions(spark.read.parquet(tb.latest_version(os.path.join(state_dir, "state"))[1]))
     cols = ["server", "session_id", "command", "source_host", "login_name", "db", "elapsedtime_sec",
             "createdate", "updatedate"]
     assert rows_of(kept.select(*cols).collect()) == rows_of(sessions.session_state(requests).collect())
@@ -171,3 +171,61 @@ def test_validated_read_of_a_folder_with_a_space(spark, tiny, tmp_path):
     good = read_validated(spark, "counter_samples", str(tmp_path / "a b"), str(tmp_path / "bad rows"))
     bad = spark.read.parquet(str(tmp_path / "bad rows" / "rows"))
     assert good.count() + bad.count() == samples.count() and good.count() > 0
+
+
+def test_session_job_resumes_from_saved_state(spark, tiny, state_dir):
+    """Input in two parts gives the points and the table of one run; a rerun adds nothing."""
+    requests = read_telemetry(spark, "session_requests", tiny)
+    first, rest = os.path.join(state_dir, "first"), os.path.join(state_dir, "tracker")
+    polls = sorted(r[0] for r in requests.select("collected_at").distinct().collect())
+    requests.where(F.col("collected_at") < polls[len(polls) // 2]).write.parquet(os.path.join(first, "session_requests"))
+    parts = [rows_of(stateful.session_duration_job(spark, folder, rest).collect()) for folder in (first, tiny, tiny)]
+    assert parts[0] and parts[1] and not parts[2]
+    assert sorted(parts[0] + parts[1], key=repr) == rows_of(sessions.session_duration_points(requests).collect())
+    want = rows_of(sessions.session_state(requests).collect())
+    for i, cut in enumerate((polls[1], polls[len(polls) // 3], polls[-1])):
+        resumed = stateful.session_state_resume(spark, tiny, os.path.join(state_dir, str(i)), cut.replace(tzinfo=dt.timezone.utc))
+        assert rows_of(resumed.collect()) == want
+
+
+def _cut_counters(spark, tiny, folder, minutes):
+    """The counter reads up to some minutes into a late hour, as a table of their own."""
+    reads = read_telemetry(spark, "os_counters", tiny)
+    hour = reads.agg(F.date_trunc("hour", F.max("ts")) - F.expr("INTERVAL 5 HOURS")).first()[0]
+    reads.where(F.col("ts") < hour + dt.timedelta(minutes=minutes)).coalesce(1).write.parquet(os.path.join(folder, "os_counters"))
+    return reads, reads.where(F.col("ts") >= hour + dt.timedelta(minutes=minutes))
+
+
+@pytest.mark.parametrize("minutes", [31, 59])
+def test_transaction_hours_are_kept_once(spark, tiny, state_dir, minutes):
+    """Input that ends in mid-hour or after an hour's last read, and later goes on."""
+    landing = os.path.join(state_dir, "landing")
+    reads, rest = _cut_counters(spark, tiny, landing, minutes)
+    points = rows_of(transactions.transaction_deviation_points(reads).collect())
+    hours = rows_of(transactions.hourly_transactions(reads).collect())
+    job, stream = os.path.join(state_dir, "job"), os.path.join(state_dir, "stream")
+    stateful.transaction_deviation_job(spark, landing, job)
+    assert rows_of(stateful.transaction_deviation_job(spark, tiny, job).collect()) == points
+    assert rows_of(spark.read.parquet(os.path.join(job, "history")).drop("day").collect()) == hours
+    streams.transaction_deviation_stream(spark, landing, stream)
+    rest.coalesce(1).write.mode("append").parquet(os.path.join(landing, "os_counters"))
+    assert rows_of(streams.transaction_deviation_stream(spark, landing, stream).collect()) == points
+    assert rows_of(streams.transaction_history(spark, stream).collect()) == hours
+
+
+def test_session_stream_of_polls_cut_at_file_edges(spark, tiny, state_dir):
+    """Every poll spread over two files, one file per micro-batch."""
+    requests = read_telemetry(spark, "session_requests", tiny)
+    polls = sorted(r[0] for r in requests.select("collected_at").distinct().collect())
+    edges = [polls[0], polls[len(polls) // 2], polls[-1]]
+    half = F.pmod(F.hash("session_id"), F.lit(2))
+    landing = os.path.join(state_dir, "landing", "session_requests")
+    after = F.lit(False)
+    done = F.lit(False)
+    for edge in edges:  # each file ends in the middle of a poll
+        after = (F.col("collected_at") < edge) | ((F.col("collected_at") == edge) & (half == 0))
+        requests.where(after & ~done).coalesce(1).write.mode("append").parquet(landing)
+        done = after
+    requests.where(~done).coalesce(1).write.mode("append").parquet(landing)
+    got = streams.session_tracker_stream(spark, os.path.dirname(landing), os.path.join(state_dir, "run"), files_per_batch=1)
+    assert rows_of(got.collect()) == rows_of(sessions.session_duration_points(requests).collect())
