@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetpulse.functions.constants import TRANSACTION_DEVIATION_METRIC
 from fleetpulse.functions.numeric import seconds_between, trunc_div
-from fleetpulse.functions.points import POINT_COLUMNS, point, tag, tag_array
+from fleetpulse.functions.points import point, tag, tag_array
 
 
 def norm(col: str) -> Column:
@@ -94,11 +93,6 @@ def transaction_rates(counters: DataFrame) -> DataFrame:
                     F.when(ok, F.try_divide(delta, secs)).cast("double").alias("rate"))
 
 
-COUNTER_RULE_SCHEMA = T.StructType([
-    T.StructField("name", T.StringType()), T.StructField("counter_name", T.StringType()),
-    T.StructField("instance_name", T.StringType()), T.StructField("tag_by", T.StringType()),
-])
-
 # Counters named as metrics by default: (metric name, counter, instance, tag key).
 DEFAULT_COUNTER_RULES = (
     ("sqlserver.db.transactions", "Transactions/sec", "ALL", "db"),
@@ -106,31 +100,26 @@ DEFAULT_COUNTER_RULES = (
 )
 
 
-def counter_rules(spark: SparkSession, rules=DEFAULT_COUNTER_RULES) -> DataFrame:
-    return spark.createDataFrame(list(rules), COUNTER_RULE_SCHEMA)
-
-
-def custom_counter_metrics(counters: DataFrame, rules: DataFrame) -> DataFrame:
-    """Name configured counters as points: no instance (NULL rule instance), one named
+def custom_counter_metrics(counters: DataFrame, rules: Sequence[tuple] = DEFAULT_COUNTER_RULES) -> DataFrame:
+    """Name configured counters as points: no instance (None as rule instance), one named
     instance, or ``ALL`` instances tagged ``<tag_by>:<instance>``.
 
-    The counter name is the equi-join key and the instance test a residual
-    condition. The rule table carries no hint: Spark broadcasts it when its
-    measured size is under the broadcast threshold (a few configured rows
-    always are) and shuffles both sides otherwise.
+    Rules are configuration, so each becomes a column expression: the table is read once,
+    whatever the number of rules, and no join deals it out by the few counter names.
     """
-    c = counters.dropDuplicates().withColumn("_cn", norm("counter_name")) \
-        .withColumn("_inst", F.rtrim("instance_name"))
-    r = rules.select(F.col("name").alias("_rule"), F.lower(F.col("counter_name")).alias("_rcn"),
-                     F.col("instance_name").alias("_rinst"), F.col("tag_by").alias("_tag_by"))
-    inst_ok = (F.when(F.col("_rinst").isNull(), F.col("_inst") == "")
-               .when(F.col("_rinst") == "ALL", F.lit(True))
-               .otherwise(F.col("_inst") == F.col("_rinst")))
-    j = c.join(r, (F.col("_cn") == F.col("_rcn")) & inst_ok, "inner")
-    tags = F.when(F.col("_rinst") == "ALL",
-                  F.array(F.concat(F.col("_tag_by"), F.lit(":"), F.col("_inst")))) \
-        .otherwise(F.array().cast("array<string>"))
-    return point(j, F.col("_rule"), "cntr_value", "ts", "server", tags)
+    inst = F.rtrim("instance_name")
+    named = []
+    for name, counter, instance, tag_by in rules:
+        fits = norm("counter_name") == counter.lower()
+        tags = F.array().cast("array<string>")
+        if instance == "ALL":
+            tags = F.array(F.concat(F.lit(tag_by), F.lit(":"), inst))
+        else:
+            fits = fits & (inst == (instance or ""))
+        named.append(F.when(fits, F.struct(F.lit(name).alias("rule"), tags.alias("rule_tags"))))
+    matches = F.filter(F.array(*named), lambda m: m.isNotNull())
+    c = counters.dropDuplicates().select("ts", "server", "cntr_value", F.explode(matches).alias("_m"))
+    return point(c, F.col("_m.rule"), "cntr_value", "ts", "server", F.col("_m.rule_tags"))
 
 
 def transaction_forecast(deltas: DataFrame, lookback_hours: int = 24, seasonal_days: int = 7) -> DataFrame:
@@ -170,8 +159,3 @@ def transaction_forecast(deltas: DataFrame, lookback_hours: int = 24, seasonal_d
         F.col("actual").cast("long").alias("actual"),
         (F.col("forecast") - F.col("actual")).cast("double").alias("error"),
         (F.col("trailing_avg") - F.col("actual")).cast("double").alias("baseline_error"))
-
-
-def empty_points(spark: SparkSession) -> DataFrame:
-    from fleetpulse.functions.points import POINT_SCHEMA
-    return spark.createDataFrame([], POINT_SCHEMA).select(*POINT_COLUMNS)

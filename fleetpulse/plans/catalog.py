@@ -146,8 +146,7 @@ def transaction_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def custom_counter_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return transactions.custom_counter_metrics(_t(spark, tables_dir).os_counters,
-                                               transactions.counter_rules(spark))
+    return transactions.custom_counter_metrics(_t(spark, tables_dir).os_counters)
 
 
 def transaction_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
