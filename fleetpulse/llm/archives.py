@@ -3,16 +3,18 @@
 Every record starts with the magic line WARC/1.1, says in Content-Length how long its
 payload is, and ends with two empty lines. Pages may hold that magic, too, so a reader that
 starts in the middle of a file cannot trust it. Tasks cut their splits at every magic and
-report, for each piece that looks like a record, where the next record would start. Only
-pieces on the chain that leads from the start of the file are records; pointer jumping
-finds them in a logarithmic number of rounds. All other pieces belong to the payload of
-the record before them.
+report, for each piece that looks like a record, where the next record would start and
+where the chain of records from there leaves the split. Only pieces on the chain that leads
+from the start of the file are records: pointer jumping finds where it enters each split,
+and one walk over each split finds the rest. All other pieces belong to the payload of the
+record before them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -51,78 +53,131 @@ def write_archives(pages: DataFrame, path: str) -> None:
     pages.select(F.concat(header, F.when(revisit, "").otherwise(F.col("html"))).alias("value")).write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
-def _pieces(spark: SparkSession, path: str) -> DataFrame:
-    """The files cut at every magic: file, split, at (offset in the split), size, content,
-    and next (where the following record would start, if this piece is a record)."""
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, at = None, 0
-        for batch in batches:
-            places, sizes, nexts = [], [], []
-            for file, start, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
-                if (file, start) != split:
-                    split, at = (file, start), 0
-                view = memoryview(content.as_buffer())
-                size = len(view) + len(MAGIC)
-                head = bytes(view[:8192]).partition(b"\r\n\r\n")[0].split(b"\r\n")
-                length = [h[15:].strip() for h in head if h[:15].lower() == b"content-length:"]
-                known = length and length[0].isdigit()
-                places.append(at)
-                sizes.append(size)
-                nexts.append(at + len(MAGIC) + len(b"\r\n".join(head)) + 2 * len(END) + int(length[0]) if known else None)
-                at += size
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(places, pa.int64()), pa.array(sizes, pa.int64()),
-                                              pa.array(nexts, pa.int64()), batch.column(2)], ["file", "split", "at", "size", "next", "content"])
-
-    lines = spark.read.option("lineSep", MAGIC).text(path).select(
-        "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
-    return lines.mapInArrow(cut, "file string, split long, at long, size long, next long, content binary")
-
-
-def _reachable(links: DataFrame) -> DataFrame:
-    """file and place of the pieces on the chain from place 0 of each file; links has file, place and next."""
-    reached = written(links.where("place = 0").select("file", "place"), "record-starts")
-    jumps, n = links.select("file", "place", "next"), reached.count()
-    while n:
-        step = reached.join(jumps, ["file", "place"]).select("file", F.col("next").alias("place")).join(links.select("file", "place"), ["file", "place"], "left_semi")
+def _numbered(batch: pa.RecordBatch, at: list[int]) -> Iterator[tuple[tuple, int, memoryview]]:
+    """Split, offset in it and text of every piece of a batch; ``at`` carries split and offset on."""
+    for file, start, content in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2), strict=True):
+        if at[:1] != [(file, start)]:
+            at[:] = (file, start), 0
+        text = memoryview(content.as_buffer())
+        yield at[0], at[1], text
+        at[1] += len(text) + len(MAGIC)
+
+
+def _next_record(at: int, text: memoryview) -> int:
+    """Where the record after this piece would start; -1 if the piece names no length."""
+    head = bytes(text[:8192]).partition(b"\r\n\r\n")[0]
+    length = next((line[15:].strip() for line in head.split(b"\r\n") if line[:15].lower() == b"content-length:"), b"")
+    return at + len(MAGIC) + len(head) + 2 * len(END) + int(length) if length.isdigit() else -1
+
+
+def _exits(at: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """Where the chain from each piece goes when it finds no further piece in its split."""
+    place = np.minimum(np.searchsorted(at, following), len(at) - 1)
+    hop = np.where((at[place] == following) & (following[place] >= 0), place, np.arange(len(at)))
+    while (hop[hop] != hop).any():
+        hop = hop[hop]
+    return following[hop]
+
+
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of every piece: file, split, at (offset in the split), size, next and exit."""
+    def table(split: tuple, rows: list[tuple]) -> pa.RecordBatch:
+        at, size, following = np.array(rows, np.int64).T
+        unknown, n = following < 0, len(rows)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([split[0]] * n, pa.string()), pa.array(np.full(n, split[1], np.int64)), pa.array(at), pa.array(size),
+             pa.array(following, mask=unknown), pa.array(_exits(at, following), mask=unknown)], ["file", "split", "at", "size", "next", "exit"])
+
+    position, last, rows = [], None, []
+    for batch in batches:
+        for split, at, text in _numbered(batch, position):
+            if split != last and rows:
+                yield table(last, rows)
+                rows = []
+            last = split
+            rows.append((at, len(text) + len(MAGIC), _next_record(at, text)))
+    if rows:
+        yield table(last, rows)
+
+
+def _located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    position = []
+    for batch in batches:
+        places = pa.array([at for _, at, _ in _numbered(batch, position)], pa.int64())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), places, batch.column(2)], ["file", "split", "at", "content"])
+
+
+def _walked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Over the pieces of whole splits in order: the record that each belongs to, and its end."""
+    split = following = record = None
+    for batch in batches:
+        records, ends = [], []
+        for file, start, place, after, entry in zip(*(batch.column(c).to_pylist() for c in ("file", "split", "place", "next", "entry")), strict=True):
+            if (file, start) != split:
+                split, following, record = (file, start), None, None
+            if after is not None and (entry or place == following):
+                record, following = place, after
+            records.append(record)
+            ends.append(following)
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("file", "split", "at", "size", "place")), pa.array(records, pa.int64()),
+                                          pa.array(ends, pa.int64())], ["file", "split", "at", "size", "place", "record", "end"])
+
+
+def _entries(places: DataFrame) -> DataFrame:
+    """file and place where the chain from the start of each file enters a split.
+
+    Chains inside a split are followed already, so the rounds grow with the logarithm of the
+    splits in a file; files in one split need none."""
+    known = places.where("next IS NOT NULL")
+    reached = known.where("place = 0").select("file", "place")
+    leaving = known.where("exit >= split_end AND exit < file_end").select("file", "place", F.col("exit").alias("next"))
+    if leaving.isEmpty():
+        return reached
+    jumps = written(leaving.join(known.select("file", F.col("place").alias("next")), ["file", "next"], "left_semi").select("file", "place", "next"), "record-jumps")
+    n, before = reached.count(), 0
+    while n > before:
+        step = reached.join(jumps, ["file", "place"]).select("file", F.col("next").alias("place"))
         reached, before = written(reached.union(step).distinct(), "record-starts"), n
         n = reached.count()
-        if n == before:
-            break
         ahead = jumps.select("file", F.col("place").alias("next"), F.col("next").alias("far"))
         jumps = written(jumps.join(ahead, ["file", "next"]).select("file", "place", F.col("far").alias("next")), "record-jumps")
     return reached
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records of all archives under path: file, place (offset), header (its lines) and payload."""
-    pieces = _pieces(spark, path)
-    table = written(pieces.drop("content"), "archive-pieces")
+    """The records of all archives under path: file, place (offset), header (its lines) and payload.
+    What follows a broken record in its file is left out."""
+    lines = spark.read.option("lineSep", MAGIC).text(path).select(
+        "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
+    pieces = written(lines.mapInArrow(_measured, "file string, split long, at long, size long, next long, exit long"), "archive-pieces")
     # A split ends where the next one begins, so sizes give every piece its place in the file.
-    order = Window.partitionBy("file").orderBy("split")
-    starts = table.groupBy("file", "split").agg(F.sum("size").alias("length"))
+    file = Window.partitionBy("file")
+    splits = pieces.groupBy("file", "split").agg(F.sum("size").alias("length"))
     # The text before the first magic of a file is empty and counts as one magic too many.
-    starts = starts.select("file", "split", (F.sum("length").over(order) - F.col("length") - len(MAGIC)).alias("start"))
-    places = table.join(starts, ["file", "split"]).select("file", "split", "at", "size", (F.col("start") + F.col("at")).alias("place"),
-                                                           (F.col("start") + F.col("next")).alias("next")).where("place >= 0")
-    places = written(places, "archive-places")
-    records = _reachable(places.where("next IS NOT NULL").select("file", "place", "next")).withColumn("record", F.col("place"))
-    within = Window.partitionBy("file").orderBy("place")
-    owned = (places.join(records, ["file", "place"], "left").withColumn("record", F.last("record", True).over(within))
-             .select("file", "split", "at", "place", "record"))
-    inner = owned.where("place != record").select("file", "record").distinct().withColumn("cut", F.lit(True))
-    owned = owned.join(inner, ["file", "record"], "left")
-
-    whole = pieces.join(owned, ["file", "split", "at"]).select("file", "record", "cut", "place", "content")
-    magic = F.lit(MAGIC).cast("binary")
-    joined = F.aggregate(F.array_sort(F.collect_list(F.struct("place", "content"))), F.lit(None).cast("binary"),
-                         lambda text, x: F.when(text.isNull(), x.content).otherwise(F.concat(text, magic, x.content)))
-    records = whole.where("cut IS NULL").select("file", "record", "content").union(
-        whole.where("cut").groupBy("file", "record").agg(joined.alias("content")))
-    text = F.col("content").cast("string")
-    head = F.substring_index(text, END, 1)
+    splits = splits.select("file", "split", "length", (F.sum("length").over(file.orderBy("split")) - len(MAGIC)).alias("split_end"),
+                           (F.sum("length").over(file) - len(MAGIC)).alias("file_end")).withColumn("start", F.col("split_end") - F.col("length"))
+    places = pieces.join(splits, ["file", "split"]).select(
+        "file", "split", "at", "size", "split_end", "file_end", *[(F.col("start") + F.col(c)).alias(name) for c, name in (("at", "place"), ("next", "next"), ("exit", "exit"))]).where("place >= 0")
+
+    entered = places.join(_entries(places).withColumn("entry", F.lit(True)), ["file", "place"], "left").select("file", "split", "at", "size", "place", "next", "entry")
+    walked = written(entered.repartition("file", "split").sortWithinPartitions("file", "split", "at").mapInArrow(
+        _walked, "file string, split long, at long, size long, place long, record long, end long"), "archive-records")
+    # Pieces before the first record of a split go on with the last record of the splits before.
+    owner = F.when(F.col("record").isNotNull(), F.struct("record", "end"))
+    earlier = walked.groupBy("file", "split").agg(F.max(owner).alias("last")).select(
+        "file", "split", F.max("last").over(file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
+    owned = (walked.join(earlier, ["file", "split"]).withColumn("owner", F.coalesce(owner, "earlier")).where("place < owner.end")
+             .select("file", "split", "at", "place", "owner.record", F.expr("place != owner.record OR owner.end > place + size").alias("cut")))
+
+    located = lines.mapInArrow(_located, "file string, split long, at long, content binary")
+    whole = located.join(owned, ["file", "split", "at"]).select("file", "record", "cut", "place", F.col("content").cast("string").alias("content"))
+    in_order = F.transform(F.array_sort(F.collect_list(F.struct("place", "content"))), lambda piece: piece.content)
+    records = whole.where("NOT cut").select("file", "record", "content").union(
+        whole.where("cut").groupBy("file", "record").agg(F.array_join(in_order, MAGIC).alias("content")))
+    head = F.substring_index("content", END, 1)
     body = F.octet_length(head) + len(END) + 1
     size = F.regexp_extract(head, "(?i)(?:^|\\n)content-length:\\s*(\\d+)", 1).cast("int")
-    return records.select("file", F.col("record").alias("place"), head.alias("header"), F.expr("content").substr(body, size).alias("payload"))
+    return records.select("file", F.col("record").alias("place"), head.alias("header"), F.col("content").cast("binary").substr(body, size).alias("payload"))
 
 
 def _field(name: str):
