@@ -40,8 +40,9 @@ def write_archives(pages: DataFrame, path: str) -> None:
     long = F.col("page_id").cast("long")
     stored = pages.where(F.col("size") >= REVISIT_BYTES).groupBy("digest").agg(F.max(long).alias("stored"), F.count("*").alias("n"))
     stored = stored.where("n > 1").select("digest", "stored")
-    # Only these few ids and digests meet; the payloads stay where they are read, unless both sides are large.
+    # Written first, so that Spark knows its size: while it is small, the payloads stay where they are read.
     again = pages.select("page_id", "digest").join(stored, "digest").where(long < F.col("stored")).select("page_id", "digest", "stored").distinct()
+    again = written(again, "revisits")
     pages = pages.join(again, ["page_id", "digest"], "left")
     revisit = F.col("stored").isNotNull()
     header = F.concat(
@@ -156,6 +157,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     # The text before the first magic of a file is empty and counts as one magic too many.
     splits = splits.select("file", "split", "length", (F.sum("length").over(file.orderBy("split")) - len(MAGIC)).alias("split_end"),
                            (F.sum("length").over(file) - len(MAGIC)).alias("file_end")).withColumn("start", F.col("split_end") - F.col("length"))
+    splits = written(splits, "archive-splits")
     places = pieces.join(splits, ["file", "split"]).select(
         "file", "split", "at", "size", "split_end", "file_end", *[(F.col("start") + F.col(c)).alias(name) for c, name in (("at", "place"), ("next", "next"), ("exit", "exit"))]).where("place >= 0")
 
@@ -166,14 +168,19 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     owner = F.when(F.col("record").isNotNull(), F.struct("record", "end"))
     earlier = walked.groupBy("file", "split").agg(F.max(owner).alias("last")).select(
         "file", "split", F.max("last").over(file.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)).alias("earlier"))
-    owned = (walked.join(earlier, ["file", "split"]).withColumn("owner", F.coalesce(owner, "earlier")).where("place < owner.end")
-             .select("file", "split", "at", "place", "owner.record", F.expr("place != owner.record OR owner.end > place + size").alias("cut")))
+    owned = walked.join(earlier, ["file", "split"]).withColumn("owner", F.coalesce(owner, "earlier"))
+    # Most pieces are whole records. Only the others are looked up: parts of a record, and what no record holds.
+    inside = F.coalesce(F.col("place") < F.col("owner.end"), F.lit(False))
+    others = owned.where(~inside | (F.col("place") != F.col("owner.record")) | (F.col("owner.end") > F.col("place") + F.col("size")))
+    others = written(others.select("file", "split", "at", F.when(inside, F.col("owner.record")).alias("record"), F.lit(True).alias("other")), "archive-parts")
 
     located = lines.mapInArrow(_located, "file string, split long, at long, content binary")
-    whole = located.join(owned, ["file", "split", "at"]).select("file", "record", "cut", "place", F.col("content").cast("string").alias("content"))
+    located = located.join(splits.select("file", "split", "start"), ["file", "split"]).select(
+        "file", "split", "at", (F.col("start") + F.col("at")).alias("place"), F.col("content").cast("string").alias("content")).where("place >= 0")
+    whole = located.join(others, ["file", "split", "at"], "left").where("other IS NULL").select("file", F.col("place").alias("record"), "content")
+    parts = located.join(others.where("record IS NOT NULL"), ["file", "split", "at"])
     in_order = F.transform(F.array_sort(F.collect_list(F.struct("place", "content"))), lambda piece: piece.content)
-    records = whole.where("NOT cut").select("file", "record", "content").union(
-        whole.where("cut").groupBy("file", "record").agg(F.array_join(in_order, MAGIC).alias("content")))
+    records = whole.union(parts.groupBy("file", "record").agg(F.array_join(in_order, MAGIC).alias("content")))
     head = F.substring_index("content", END, 1)
     body = F.octet_length(head) + len(END) + 1
     size = F.regexp_extract(head, "(?i)(?:^|\\n)content-length:\\s*(\\d+)", 1).cast("int")
