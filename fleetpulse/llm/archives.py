@@ -12,6 +12,7 @@ record before them.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -66,7 +67,8 @@ def _numbered(batch: pa.RecordBatch, at: list[int]) -> Iterator[tuple[tuple, int
 
 def _next_record(at: int, text: memoryview) -> int:
     """Where the record after this piece would start; -1 if the piece names no length."""
-    head = bytes(text[:8192]).partition(b"\r\n\r\n")[0]
+    end = re.search(END.encode(), text)
+    head = bytes(text[:end.start()] if end else text)
     length = next((line[15:].strip() for line in head.split(b"\r\n") if line[:15].lower() == b"content-length:"), b"")
     return at + len(MAGIC) + len(head) + 2 * len(END) + int(length) if length.isdigit() else -1
 

@@ -29,6 +29,12 @@ def test_payloads_with_records_inside(spark):
     assert archived_pages(df.limit(0)).collect() == []
 
 
+def test_long_urls(spark):
+    rows = [(i, f"<p>{i}</p>") for i in range(6)]
+    df = spark.createDataFrame([(*r, "http://a.example/" + "u" * (20_000 if r[0] in (1, 3) else 5)) for r in rows], "page_id long, html string, url string")
+    assert sorted(map(tuple, archived_pages(df.coalesce(1)).collect()), key=lambda r: r[0]) == expected(rows)
+
+
 def test_records_across_small_splits(spark, tmp_path):
     records = []
     for i in range(60):
