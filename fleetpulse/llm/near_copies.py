@@ -5,8 +5,11 @@ A shingle weighs as often as it occurs in the text, times how rare it is in the
 documents counts as equally rare. Document frequencies come from a count sketch of fixed
 size over all documents.
 
-Improved consistent weighted sampling draws SAMPLES shingles from each text, so that two
-texts agree in a draw with a probability equal to their weighted Jaccard similarity.
+A large group of copies makes its own shingles common. So that it does not lose similarity
+by that, two texts are also near copies if they are similar with all shingles equally rare.
+
+Improved consistent weighted sampling draws SAMPLES shingles from each text by either
+weight, so that two texts agree in a draw with a probability equal to their similarity.
 Equal draws in one of BANDS bands make candidates (a pair at 0.8 is missed with a
 probability under 1e-4); the draws all together sort out chance hits; and the whole texts
 of what remains decide exactly. Texts with equal words are one text with many ids.
@@ -108,7 +111,8 @@ class Sampler:
 
 
 def _sampled(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """doc_id, a hash of all words and the draws, of every text that has words."""
+    """doc_id, a hash of all words and the draws, of every text that has words: SAMPLES draws
+    with all shingles equally rare, then as many by rarity."""
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sampler = Sampler()
         for batch in batches:
@@ -116,7 +120,14 @@ def _sampled(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
                 if not len(text):
                     continue
                 first = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
-                draws = sampler.samples(first, keys, _weights(keys, times, rarity))
+                plain, weights = times * sampler.usual, _weights(keys, times, rarity)
+                draws = np.tile(sampler.samples(first, keys, plain), 2)
+                # The draws differ only for texts with common shingles.
+                common = np.logical_or.reduceat(weights < 0.9999 * plain, first)
+                if common.any():
+                    sizes = np.diff(np.append(first, len(keys)))
+                    own, sizes = np.repeat(common, sizes), sizes[common]
+                    draws[common, SAMPLES:] = sampler.samples(np.cumsum(sizes) - sizes, keys[own], weights[own])
                 words = np.stack([block.whole(1), block.whole(2)], axis=1)[text[first]]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(block.first + text[first])), pa.array([w.tobytes() for w in words], pa.binary()),
@@ -126,47 +137,64 @@ def _sampled(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
 
 
 def _equal_draws(draws: pa.Array):
-    values = np.frombuffer(b"".join(draws.to_pylist()), np.uint32).reshape(-1, SAMPLES)
-    return lambda a, b: (values[a] == values[b]).sum(axis=1) >= LEAST_EQUAL
+    values = np.frombuffer(b"".join(draws.to_pylist()), np.uint32).reshape(-1, 2, SAMPLES)
+    return lambda a, b: ((values[a] == values[b]).sum(axis=2) >= LEAST_EQUAL).any(axis=1)
 
 
 def _similar_texts(rarity: np.ndarray, similarity: float):
-    """A test of pairs by the weighted Jaccard similarity of their whole texts."""
+    """A test of pairs by the Jaccard similarity of their whole texts, with all shingles
+    equally rare or weighted by rarity."""
     def comparer(texts: pa.Array):
-        keys, weights, sizes = [], [], []
+        keys, plain, weights, sizes = [], [], [], []
         for block, text, key, times in _shingles(texts):
             keys.append(key)
+            plain.append(times)
             weights.append(_weights(key, times, rarity))
             sizes.append(np.bincount(text, minlength=len(block)))
         # Shingles as numbers from 0 on, so that a text's weights can stand in a table.
-        names, codes = np.unique(np.concatenate(keys), return_inverse=True)
-        weights = np.concatenate(weights).astype(np.float64)
+        codes = np.unique(np.concatenate(keys), return_inverse=True)[1]
+        plain, weights = (np.concatenate(w).astype(np.float64) for w in (plain, weights))
         sizes = np.concatenate(sizes)
-        start = np.cumsum(sizes) - sizes
-        totals = np.add.reduceat(np.append(weights, 0), start) * (sizes > 0)
-        table = np.zeros(len(names))
+        similar = _reaching(similarity, codes, plain, sizes)
+        if not (weights < 0.9999 * (1 - np.log(COMMON_SHARE)) * plain).any():
+            return similar
+        similar_by_rarity = _reaching(similarity, codes, weights, sizes)
 
         def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            out = np.zeros(len(a), bool)
-            if len(np.unique(a)) > len(np.unique(b)):
-                a, b = b, a
-            able = np.flatnonzero(np.minimum(totals[a], totals[b]) >= similarity * np.maximum(totals[a], totals[b]) - 1e-6)
-            able = able[np.argsort(a[able], kind="stable")]
-            edges = np.flatnonzero(np.append(True, np.diff(a[able]) != 0)) if len(able) else able
-            for pairs in np.split(able, edges[1:]) if len(able) else ():
-                x, others = a[pairs[0]], b[pairs]
-                own = slice(start[x], start[x] + sizes[x])
-                table[codes[own]] = weights[own]
-                ends = np.cumsum(sizes[others])
-                at = np.arange(ends[-1]) + np.repeat(start[others] - ends + sizes[others], sizes[others])
-                shared = np.add.reduceat(np.minimum(weights[at], table[codes[at]]), ends - sizes[others])
-                out[pairs] = shared >= similarity * (totals[x] + totals[others] - shared) - 1e-6
-                table[codes[own]] = 0
+            out = similar(a, b)
+            rest = np.flatnonzero(~out)
+            out[rest] = similar_by_rarity(a[rest], b[rest])
             return out
         return alike
     return comparer
 
 
+def _reaching(similarity: float, codes: np.ndarray, weights: np.ndarray, sizes: np.ndarray):
+    """A test of pairs of texts, whose shingles stand in a row: codes and weights, sizes of each text."""
+    start = np.cumsum(sizes) - sizes
+    totals = np.add.reduceat(np.append(weights, 0), start) * (sizes > 0)
+    table = np.zeros(codes.max(initial=0) + 1)
+
+    def alike(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(a), bool)
+        if len(np.unique(a)) > len(np.unique(b)):
+            a, b = b, a
+        able = np.flatnonzero(np.minimum(totals[a], totals[b]) >= similarity * np.maximum(totals[a], totals[b]) - 1e-6)
+        able = able[np.argsort(a[able], kind="stable")]
+        edges = np.flatnonzero(np.append(True, np.diff(a[able]) != 0)) if len(able) else able
+        for pairs in np.split(able, edges[1:]) if len(able) else ():
+            x, others = a[pairs[0]], b[pairs]
+            own = slice(start[x], start[x] + sizes[x])
+            table[codes[own]] = weights[own]
+            ends = np.cumsum(sizes[others])
+            at = np.arange(ends[-1]) + np.repeat(start[others] - ends + sizes[others], sizes[others])
+            shared = np.add.reduceat(np.minimum(weights[at], table[codes[at]]), ends - sizes[others])
+            out[pairs] = shared >= similarity * (totals[x] + totals[others] - shared) - 1e-6
+            table[codes[own]] = 0
+        return out
+    return alike
+
+
 def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Per document id: doc_id, group_id (the smallest doc_id that it is tied to by near
     copies) and kept (its own group's).
@@ -180,7 +208,7 @@ def near_copy_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     texts = written(sampled.groupBy("words").agg(F.min("doc_id").alias("id"), F.any_value("draws").alias("payload")), "distinct-texts")
     copies = sampled.select("doc_id", "words").join(texts.select("words", "id"), "words").where("doc_id != id").selectExpr("doc_id AS a", "id AS b")
 
-    bands = F.array(*[F.xxhash64(F.lit(i), F.substring("payload", 4 * ROWS_PER_BAND * i + 1, 4 * ROWS_PER_BAND)) for i in range(BANDS)])
+    bands = F.array_distinct(F.array(*[F.xxhash64(F.lit(i % BANDS), F.substring("payload", 4 * ROWS_PER_BAND * i + 1, 4 * ROWS_PER_BAND)) for i in range(2 * BANDS)]))
     # An id that repeats with different texts stands for each of them.
     keyed = texts.groupBy("id").agg(F.min("payload").alias("payload"))
     members = keyed.select(F.explode(bands).alias("group_key"), "id")

@@ -77,6 +77,20 @@ def test_large_group_of_near_copies(spark):
     assert made == 51
 
 
+def test_copies_that_make_a_third_of_all_documents(spark):
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(205)]
+    rows = [(0, " ".join(base))]
+    for i in range(1, 1000):
+        text = list(base)
+        for at in rng.sample(range(5, 200, 6), 4):  # 181 of 221 shingles stay shared with the base: 0.82
+            text[at] = f"x{i}y{at}"
+        rows.append((i, " ".join(text)))
+    rows += [(1000 + i, " ".join(f"z{rng.randrange(99999)}" for _ in range(12))) for i in range(2000)]
+    made = near_copy_groups(spark.createDataFrame(rows, "doc_id long, text string")).where("group_id = 0").count()
+    assert made == 1000
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(1, "a b c d e f g", 1), (1, "a b c d e f g", 2), (2, "A b c d e f g!", 3), (3, "other words here", 4), (None, "a b c d e f g", 5), (4, None, 6), (5, "", 7)]
     left = without_near_copies(spark.createDataFrame(rows, "doc_id long, text string, n long"))
