@@ -8,8 +8,7 @@ two-layer network on top is fitted with numpy, and a temperature, fitted on labe
 documents kept out of training, calibrates its probabilities.
 
 Only the fit uses a sample: at most SAMPLE_ROWS labelled documents per label, those with
-the smallest hashed ids, of which each gives its first SAMPLE_WORDS words. Scoring reads
-every whole text.
+the smallest hashed ids. It reads their whole texts, and scoring reads every whole text.
 """
 
 from __future__ import annotations
@@ -28,7 +27,6 @@ from fleetpulse.llm.words import EXACT, FOLDED, Block, blocks, mix
 UNITS = 1 << 13
 DIMENSIONS = 32
 SAMPLE_ROWS = 4000
-SAMPLE_WORDS = 20_000
 HIDDEN = 24
 EPOCHS = 80
 THRESHOLD = 0.3
@@ -101,14 +99,13 @@ def held_out(doc_id: Column) -> Column:
 
 
 def _sample(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Labelled training documents: doc_id, text (a bounded start of it), quality."""
+    """Labelled training documents: doc_id, text, quality."""
     rows = labels.select("doc_id", "quality").where("quality IN (0, 1) AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id")))
     rows = rows.groupBy("doc_id").agg(F.min("quality").alias("quality"))
     order = F.xxhash64("doc_id")
     picked = [rows.where(F.col("quality") == q).orderBy(order, "doc_id").limit(SAMPLE_ROWS) for q in (0, 1)]
     picked = F.broadcast(picked[0].union(picked[1]))  # at most 2 * SAMPLE_ROWS narrow rows
-    text = F.substring(F.coalesce("text", F.lit("")), 1, 8 * SAMPLE_WORDS)
-    return docs.select("doc_id", text.alias("text")).join(picked, "doc_id")
+    return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(picked, "doc_id")
 
 
 def _context_sums(sample: DataFrame) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The quality model tells held-out documents apart and scores every row."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from fleetpulse.llm.quality import document_quality, fit_quality, good_documents, held_out, quality_scores
 
@@ -33,3 +34,11 @@ def test_held_out_labels_are_never_read(spark, tiny):
     turned = labels.withColumn("quality", (labels.quality + held_out(labels.doc_id).cast("int")) % 2)
     one, two = (sorted(map(tuple, quality_scores(docs, fit_quality(docs, x)).collect())) for x in (labels, turned))
     assert one == two
+
+
+def test_texts_that_differ_only_far_from_their_start(spark):
+    labels = spark.range(40).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("quality"))
+    end = F.when(F.col("quality") == 1, F.repeat(F.lit("Good tales end well. "), 2000)).otherwise(F.repeat(F.lit("77 %% 12 || "), 2000))
+    docs = labels.select("doc_id", F.concat(F.repeat(F.lit("same words "), 16_000), end).alias("text"))
+    scores = {r.doc_id: r.score for r in quality_scores(docs, fit_quality(docs, labels)).collect()}
+    assert min(s for i, s in scores.items() if i % 2) > max(s for i, s in scores.items() if i % 2 == 0)
