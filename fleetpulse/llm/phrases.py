@@ -25,7 +25,7 @@ from fleetpulse.llm.words import Block, blocks, mix
 
 MOST_WORDS = 4
 SHARDS = 4
-#: Cells of the hash space, by powers of two: about one for 4 bytes of text, within these bounds.
+#: Cells of the hash space, by powers of two: about one for 16 bytes of text, within these bounds.
 LEAST_CELLS, MOST_CELLS = 16, 26
 #: Bytes of text for each slice of the hash space; one task adds up the counts of a slice.
 SLICE_BYTES = 1 << 24
@@ -142,7 +142,7 @@ def _totals(parts: DataFrame, least: int, bits: int, slices: int, only_frequent:
 def _cells(totals: DataFrame, least: int, bits: int, slices: int) -> np.ndarray:
     """The counts of all cells. Their number is bounded, whatever the corpus holds."""
     cells = np.zeros((1 << slices, 1 << (bits - slices)), np.min_scalar_type(2 * least))
-    for row in totals.select("slice", "cells").toLocalIterator():
+    for row in totals.select("slice", "cells").collect():
         cells[row["slice"]] = np.frombuffer(row["cells"], cells.dtype)
     return cells.reshape(-1)
 
@@ -193,7 +193,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataF
                        F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(SHARDS)).cast("int").alias("shard"))
     docs = written(docs, "phrase-shards")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(MOST_CELLS, max(LEAST_CELLS, (size // 4).bit_length()))
+    bits = min(MOST_CELLS, max(LEAST_CELLS, (size // 16).bit_length()))
     slices = min(bits, max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SLICE_BYTES).bit_length())
 
     reached = np.zeros(1 << bits, np.min_scalar_type(2 * least))
