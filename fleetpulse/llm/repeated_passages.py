@@ -33,6 +33,8 @@ ANCHOR = WINDOW - PERIOD + 1
 HELD_HASHES = 1 << 20
 #: Texts that are split into words at a time.
 HELD_TEXTS = 256
+#: Bytes of text for each part of the hash space; one task answers for a part.
+PART_BYTES = 1 << 25
 
 #: Of a block and its row numbers: word positions to test, their hashes, and an independent hash that picks the part.
 Hashes = Callable[[Block, pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -46,11 +48,21 @@ def _groups(values: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(edges, np.append(edges[1:], len(values)), strict=True))
 
 
+def _packed(part: np.ndarray, keys: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, bytes, bytes]]:
+    """Keys and places as one row for each part that they go to."""
+    order = np.argsort(part, kind="stable")
+    for a, b in _groups(part[order]):
+        own = order[a:b]
+        yield int(part[own[0]]), keys[own].tobytes(), places[own].tobytes()
+
+
 def _repeats(docs: DataFrame, hashes: Hashes, name: str) -> DataFrame:
-    """key and places (32-bit word positions, as binary) of what occurs more than once.
+    """key and places (32-bit word positions, as binary) of what occurs more than once, a row for each key.
 
-    docs has key (long) and text first; other columns are for ``hashes``."""
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs has key (long) and text first; other columns are for ``hashes``. Answers go back in
+    rows that hold many documents, so their number does not grow with that of the documents."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PART_BYTES)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
@@ -62,15 +74,9 @@ def _repeats(docs: DataFrame, hashes: Hashes, name: str) -> DataFrame:
             same = (values[order][1:] == values[order][:-1]) & (route[order][1:] == route[order][:-1])
             again, before = np.append(False, same), np.append(same, False)
             known = order[again | before]
-            known = known[np.argsort(key[known], kind="stable")]
             first = order[~again]                   # one of each distinct hash is asked for
             asks = ~before[~again]                  # and needs an answer, unless it is known to repeat
-            rows = []
-            where = (key[known] % parts).astype(np.int64)
-            by = np.argsort(where, kind="stable")
-            for a, b in _groups(where[by]):
-                own = known[by[a:b]]
-                rows.append((int(where[by[a]]), None, key[own].tobytes(), place[own].tobytes()))
+            rows = [(to, None, *own) for to, *own in _packed(key[known] % np.uint64(parts), key[known], place[known])]
             for a, b in _groups(route[first]):
                 own = first[a:b][np.argsort(~asks[a:b], kind="stable")]
                 n = int(asks[a:b].sum())
@@ -92,42 +98,45 @@ def _repeats(docs: DataFrame, hashes: Hashes, name: str) -> DataFrame:
             yield flush()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, asked = None, []
-
-        def told(keys: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+        """Of the keys and places that came with a hash, those whose hash came again."""
+        asked = []
+        for batch in batches:
+            known = batch.filter(pa.compute.is_null(batch.column("hashes")))
+            if known.num_rows:
+                yield known.select(["part", "keys", "places"])
+            asked += [x for x in zip(*(c.to_pylist() for c in batch.columns[1:]), strict=True) if x[0] is not None]
+        if not asked:
+            return
+        values = [np.frombuffer(v, kind) for v, _, _ in asked]
+        keys, places = (np.concatenate([np.frombuffer(x[i], t) for x in asked]) for i, t in ((1, np.uint64), (2, np.uint32)))
+        asks = np.concatenate([np.arange(len(v)) < len(x[2]) // 4 for v, x in zip(values, asked, strict=True)])
+        values = np.concatenate(values)
+        ordered = np.sort(values)
+        twice = ordered[1:][ordered[1:] == ordered[:-1]]
+        if len(twice):
+            at = np.minimum(np.searchsorted(twice, values[asks]), len(twice) - 1)
+            hit = twice[at] == values[asks]
+            rows = list(_packed(keys[hit] % np.uint64(parts), keys[hit], places[hit]))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)],
+                                                 ["part", "keys", "places"])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = [x for batch in batches for x in zip(*(batch.column(c).to_pylist() for c in ("keys", "places")), strict=True)]
+        if got:
+            keys, places = (np.frombuffer(b"".join(x), t) for x, t in zip(zip(*got, strict=True), (np.uint64, np.uint32), strict=True))
             order = np.argsort(keys, kind="stable")
             keys, places = keys[order], places[order]
             runs = _groups(keys)
-            return pa.RecordBatch.from_arrays([pa.array(np.array([keys[a] for a, _ in runs], np.uint64).view(np.int64)),
-                                               pa.array([places[a:b].tobytes() for a, b in runs], pa.binary())], ["key", "places"])
-
-        def found() -> pa.RecordBatch:
-            values = [np.frombuffer(v, kind) for v, _, _ in asked]
-            keys, places = (np.concatenate([np.frombuffer(x[i], t) for x in asked]) for i, t in ((1, np.uint64), (2, np.uint32)))
-            asks = np.concatenate([np.arange(len(v)) < len(x[2]) // 4 for v, x in zip(values, asked, strict=True)])
-            values = np.concatenate(values)
-            ordered = np.sort(values)
-            twice = ordered[1:][ordered[1:] == ordered[:-1]]
-            at = np.minimum(np.searchsorted(twice, values[asks]), max(0, len(twice) - 1))
-            hit = twice[at] == values[asks] if len(twice) else np.zeros(int(asks.sum()), bool)
-            return told(keys[hit], places[hit])
-
-        for batch in batches:
-            for own, values, keys, places in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if own != part and asked:
-                    yield found()
-                    asked.clear()
-                part = own
-                if values is None:
-                    yield told(np.frombuffer(keys, np.uint64), np.frombuffer(places, np.uint32))
-                else:
-                    asked.append((values, keys, places))
-        if asked:
-            yield found()
+            for at in range(0, len(runs), HELD_TEXTS):
+                some = runs[at:at + HELD_TEXTS]
+                yield pa.RecordBatch.from_arrays([pa.array(keys[[a for a, _ in some]].view(np.int64)), pa.array([places[a:b].tobytes() for a, b in some], pa.binary())],
+                                                 ["key", "places"])
 
     kind = np.uint32 if name == "anchors" else np.uint64
-    sent = docs.mapInArrow(send, "part int, hashes binary, keys binary, places binary").repartition("part").sortWithinPartitions("part")
-    return written(sent.mapInArrow(answer, "key long, places binary").groupBy("key").agg(F.collect_list("places").alias("places")), name)
+    sent = docs.mapInArrow(send, "part int, hashes binary, keys binary, places binary").repartitionById(parts, "part")
+    answers = sent.mapInArrow(answer, "part int, keys binary, places binary").repartitionById(parts, "part")
+    return written(answers.mapInArrow(unpack, "key long, places binary"), name)
 
 
 def _anchors(block: Block, _: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,8 +158,8 @@ def _windows_at_anchors(block: Block, batch: pa.RecordBatch) -> tuple[np.ndarray
     return at, values[at], block.windows(WINDOW, salt=1)[0][at]
 
 
-def _positions(places: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(places or []), np.uint32).astype(np.int64)
+def _positions(places: bytes | None) -> np.ndarray:
+    return np.frombuffer(places or b"", np.uint32).astype(np.int64)
 
 
 def _cut(text: str | None, windows: np.ndarray) -> tuple[int, int, bytes]:

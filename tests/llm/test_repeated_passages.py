@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+from fleetpulse.llm import repeated_passages
 from fleetpulse.llm.repeated_passages import COVER, PERIOD, documents_without_repeats, without_repeats
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -51,3 +52,19 @@ def test_passages_of_all_lengths_and_places(spark):
 def test_given_documents(spark, tiny):
     rows = [tuple(r) for r in spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text").collect()]
     assert sorted(map(tuple, documents_without_repeats(spark, tiny).collect()), key=repr) == cut_by_all_windows(rows)
+
+
+def test_answers_do_not_grow_with_partitions(spark):
+    """One row for each document with repeats, whatever the number of parts, and the same places."""
+    words = [f"w{i}" for i in range(3000)]
+    docs = spark.createDataFrame([(i, " ".join(words[i * 10:i * 10 + 400])) for i in range(200)], "key long, text string").repartition(6)
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), {}
+    try:
+        for parts in (8, 160):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            rows = repeated_passages._repeats(docs, repeated_passages._anchors, "anchors").collect()
+            found[parts] = {r.key: sorted(repeated_passages._positions(r.places).tolist()) for r in rows}
+            assert len(rows) == len(found[parts]) == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[8] == found[160]
