@@ -13,13 +13,12 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
 
 import numpy as np
 
 BATCH_BYTES = 1 << 20
-#: Pieces that one Python worker remembers; beyond it, it forgets the older half but for those that came again.
-KNOWN_PIECES = 500_000
+#: Pieces that one Python worker remembers; beyond it, the memory starts anew.
+KNOWN_PIECES = 400_000
 _CUT = re.compile(r" (?=[\w!-~])")
 _HEAD = "\0"
 
@@ -38,7 +37,6 @@ class Encoder:
     def __init__(self, content: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
         if content[:1] == b"{":
             from tokenizers import Tokenizer
             tokenizer = Tokenizer.from_str(content.decode())
@@ -54,10 +52,7 @@ class Encoder:
             self._ids = lambda texts: model.encode(texts, num_threads=1)
 
     def _encoded(self, texts: list[str]) -> Iterator[bytes]:
-        ids = self._ids(texts)
-        ends = [0, *accumulate(map(len, ids))]
-        packed = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1]).tobytes()
-        return (packed[4 * a:4 * b] for a, b in pairwise(ends))
+        return (np.array(ids, "<u4").tobytes() for ids in self._ids(texts))
 
     def encode(self, texts: list[str | None]) -> Iterator[list[bytes]]:
         """For each text, its ids as little-endian 32-bit integers, in parts."""
@@ -75,18 +70,14 @@ class Encoder:
             cut = [_CUT.split(t) for t in batch]
             for pieces in cut:
                 pieces[0] = _HEAD + pieces[0]
-            found = [list(map(self.known.get, pieces)) for pieces in cut]
-            gaps = [(ids, i, pieces[i]) for pieces, ids in zip(cut, found, strict=True) for i, x in enumerate(ids) if x is None]
-            missing = {p for *_, p in gaps}
-            met = {p: self.older[p] for p in missing & self.older.keys()}
-            new = list(missing - met.keys())
-            met.update(zip(new, self._encoded([p[1:] if p[:1] == _HEAD else " " + p for p in new]), strict=True))
-            for ids, i, p in gaps:
-                ids[i] = met[p]
-            self.known.update(met)
-            if 2 * len(self.known) > KNOWN_PIECES:
-                self.older, self.known = self.known, {}
-            yield from found
+            new = set().union(*cut).difference(self.known)
+            if len(self.known) + len(new) > KNOWN_PIECES:
+                self.known.clear()
+                new = set().union(*cut)
+            new = list(new)
+            self.known.update(zip(new, self._encoded([p[1:] if p[:1] == _HEAD else " " + p for p in new]), strict=True))
+            for pieces in cut:
+                yield list(map(self.known.__getitem__, pieces))
 
 
 @lru_cache(maxsize=2)
