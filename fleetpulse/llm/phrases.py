@@ -139,6 +139,22 @@ def _totals(parts: DataFrame, least: int, bits: int, slices: int, only_frequent:
     return parts.groupBy("slice").applyInArrow(add, "slice int, keys binary, counts binary, cells binary")
 
 
+def _in_cells(parts: DataFrame, wanted: np.ndarray, bits: int) -> DataFrame:
+    """The keys and counts of these cells only."""
+    known = parts.sparkSession.sparkContext.broadcast(wanted)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, keys, counts in zip(*(batch.column(x).to_pylist() for x in ("slice", "keys", "counts")), strict=True):
+                keys = np.frombuffer(keys, np.uint64)
+                kept = known.value[_top(keys, bits)]
+                if kept.any():
+                    yield pa.RecordBatch.from_arrays([pa.array([own], pa.int32()), *[pa.array([x[kept].tobytes()], pa.binary()) for x in (
+                        keys, np.frombuffer(counts, np.int64))]], ["slice", "keys", "counts"])
+
+    return parts.select("slice", "keys", "counts").mapInArrow(keep, "slice int, keys binary, counts binary")
+
+
 def _cells(totals: DataFrame, least: int, bits: int, slices: int) -> np.ndarray:
     """The counts of all cells. Their number is bounded, whatever the corpus holds."""
     cells = np.zeros((1 << slices, 1 << (bits - slices)), np.min_scalar_type(2 * least))
@@ -210,7 +226,8 @@ def frequent_phrases(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataF
     counts = steps[0]
     for more in steps[1:]:
         counts = counts.unionByName(more)
-    totals = written(_totals(counts, least, bits, slices, only_frequent=True), "phrase-totals")
+    # A frequent phrase lies in a cell that reached the threshold, so the others are not sent again.
+    totals = written(_totals(_in_cells(counts, reached >= least, bits), least, bits, slices, only_frequent=True), "phrase-totals")
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
