@@ -82,18 +82,16 @@ def counter_spikes(samples: DataFrame, lookback_seconds: int = 600, min_baseline
 
     The baseline of a sample is the mean and population standard deviation of
     the same series' samples in ``[ts - lookback, ts)``. Windows run per series
-    and hour; each hour also sees the last ``lookback`` of the previous hour as
-    context rows, so no window group grows beyond one hour of one series.
+    and hour; each hour also sees the last ``lookback`` before it as context rows,
+    so no window group grows beyond an hour and a lookback of one series.
     """
     s = hourly_samples(samples).select(*SERIES, "ts", F.col("cooked_value").alias("value"))
     lb = lookback_seconds * 1_000_000
     hour_us = 3_600_000_000
     us = F.unix_micros("ts")
     bucket = F.floor(us / hour_us).cast("long")
-    own = s.withColumn("_b", bucket).withColumn("_ctx", F.lit(False))
-    tail = (s.where((us % hour_us) >= hour_us - lb)
-            .withColumn("_b", bucket + 1).withColumn("_ctx", F.lit(True)))
-    both = own.unionByName(tail).withColumn("_us", F.unix_micros("ts"))
+    reach = F.sequence(bucket, F.floor((us + lb) / hour_us).cast("long"))
+    both = s.withColumn("_b", F.explode(reach)).withColumn("_ctx", F.col("_b") != bucket).withColumn("_us", us)
     w = Window.partitionBy(*SERIES, "_b").orderBy("_us").rangeBetween(-lb, -1)
     scored = (both
               .withColumn("_n", F.count("value").over(w))

@@ -104,3 +104,18 @@ def disk_check(volumes: DataFrame, excluded_filesystems: tuple[str, ...] = ("CDF
     return polls.where("NOT excluded").select(
         "server", "collected_at", "device", "mount_points", "total_bytes", "free_bytes",
         F.when(F.col("total_bytes") != 0, F.try_divide(used, F.col("total_bytes"))).alias("in_use"), status.alias("rw_status"))
+
+
+def volume_full_forecast(volumes: DataFrame) -> DataFrame:
+    """When each volume will be full, from the straight line through its free space over time.
+
+    A poll counts once, with the least free space read; polls without any are ignored.
+    ``days_left`` is NULL where space does not shrink by more than a byte a day."""
+    polls = (volumes.where(F.col("free_bytes").isNotNull()).groupBy("server", "device", "collected_at")
+             .agg(F.min("free_bytes").alias("free_bytes")))
+    days = F.unix_micros("collected_at") / F.lit(86_400e6)
+    lines = polls.groupBy("server", "device").agg(
+        F.count("*").alias("polls"), F.max("collected_at").alias("last_seen"), F.max_by("free_bytes", "collected_at").alias("last_free_bytes"),
+        F.regr_slope(F.col("free_bytes").cast("double"), days).alias("slope_bytes_per_day")).where("polls > 1")
+    slope = F.col("slope_bytes_per_day")
+    return lines.withColumn("days_left", F.when(slope < -1, F.col("last_free_bytes") / -slope))

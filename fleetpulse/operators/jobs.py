@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import calendar
 import datetime as dt
+from bisect import bisect_left, insort
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -179,7 +181,7 @@ def month_cutoff(as_of: dt.datetime, legacy: bool = False) -> int:
 def job_history(job_runs: DataFrame, job_catalog: DataFrame, cutoff: int) -> DataFrame:
     """Step history of catalogued jobs since ``cutoff`` (``yyyymmdd``), with job name,
     description, category and the decoded outcome."""
-    runs = distinct_runs(job_runs).where(F.col("run_date") >= cutoff)
+    runs = distinct_runs(job_runs.where(F.col("run_date") >= cutoff))
     cat = job_catalog.select("server", "job_id", F.col("name").alias("jobname"), "description",
                              F.col("category_name").alias("category"), "category_id")
     j = runs.join(cat, ["server", "job_id"], "inner")
@@ -200,12 +202,85 @@ def job_status_metrics(history: DataFrame, as_of: dt.datetime, deployment_tags=(
                  "server", tags, "instance_id")
 
 
-def failed_runs(job_runs: DataFrame, job_catalog: DataFrame) -> DataFrame:
-    """Failed job outcomes (step 0, status 0) with job name and failure time."""
-    r = job_runs.where((F.col("step_id") == 0) & (F.col("run_status") == 0))
-    return r.join(catalog_names(job_catalog), ["server", "job_id"], "left").select(
-        "server", "instance_id", "job_id", "job_name",
-        run_timestamp("run_date", "run_time").alias("failed_at"), "message")
+# --- slow runs and load -------------------------------------------------------
+
+_BASELINE = "server string, instance_id long, job_id string, start_ts timestamp, duration_s long, run_status int, baseline_runs long, median_s double"
+
+
+def _with_baseline(span_s: int):
+    """Per group of one job's runs in time order: the number and exact median duration of the
+    successful runs in the ``span_s`` seconds before each run."""
+    def medians(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("_s", kind="stable").reset_index(drop=True)
+        start, took, good = pdf["_s"].tolist(), pdf["duration_s"].tolist(), (pdf["run_status"] == 1).tolist()
+        held: list[int] = []                       # durations of the baseline, ascending
+        oldest = newest = 0
+        counts, middles = [], []
+        for at in start:
+            while start[newest] < at:
+                if good[newest]:
+                    insort(held, took[newest])
+                newest += 1
+            while oldest < newest and start[oldest] < at - span_s:
+                if good[oldest]:
+                    del held[bisect_left(held, took[oldest])]
+                oldest += 1
+            n = len(held)
+            counts.append(n)
+            middles.append((held[(n - 1) // 2] + held[n // 2]) / 2 if n else None)
+        pdf["baseline_runs"], pdf["median_s"] = counts, pd.Series(middles, dtype="float64")
+        return pdf[pdf["_own"]].drop(columns=["_s", "_own", "_span"])
+    return medians
+
+
+def slow_job_runs(job_runs: DataFrame, job_catalog: DataFrame, min_runs: int = 5, factor: float = 3.0,
+                  days: int = 30) -> DataFrame:
+    """Job runs that took at least ``factor`` times the median of the job's successful runs in
+    the ``days`` before them, of which there must be ``min_runs``.
+
+    A job's history is cut into spans of that length; each span also sees the successful runs
+    of the one before, so a task never holds more than two spans of one job."""
+    span_s = days * 86_400
+    runs = distinct_runs(job_runs.where(F.col("step_id") == 0)).select(
+        "server", "instance_id", "job_id", run_timestamp("run_date", "run_time").alias("start_ts"),
+        hhmmss_seconds("run_duration").alias("duration_s"), "run_status").withColumn("_s", F.unix_seconds("start_ts"))
+    span = F.floor(F.col("_s") / span_s)
+    spans = runs.withColumn("_own", F.lit(True)).withColumn("_span", span).unionByName(
+        runs.where("run_status = 1").withColumn("_own", F.lit(False)).withColumn("_span", span + 1))
+    judged = spans.groupBy("server", "job_id", "_span").applyInPandas(_with_baseline(span_s), _BASELINE)
+    slow = judged.where((F.col("baseline_runs") >= min_runs) & (F.col("median_s") > 0)
+                        & (F.col("duration_s") >= factor * F.col("median_s")))
+    return slow.join(catalog_names(job_catalog), ["server", "job_id"], "left").select(
+        "server", "instance_id", "job_id", "job_name", "start_ts", "duration_s", "run_status", "baseline_runs",
+        "median_s", (F.col("duration_s") / F.col("median_s")).alias("ratio"))
+
+
+def job_load_impact(intervals: DataFrame, job_runs: DataFrame, job_catalog: DataFrame,
+                    bucket_s: int = 3600) -> DataFrame:
+    """For each job, how much its server waits per second while the job runs, and otherwise.
+
+    ``intervals``: server, previous_at, collected_at and wait_ms (see ``waits.interval_waits``).
+    Runs and intervals meet in time buckets, in the bucket where their overlap begins, so each
+    pair meets once and a long run is not compared with a server's whole history."""
+    def buckets(start: Column, end: Column) -> Column:
+        return F.explode(F.sequence(F.floor(start / bucket_s), F.floor(end / bucket_s)))
+
+    i = intervals.select("server", F.unix_micros("previous_at").alias("_p"), F.unix_micros("collected_at").alias("_c"), "wait_ms") \
+        .withColumn("_bucket", buckets(F.col("_p") / 1e6, F.col("_c") / 1e6))
+    runs = distinct_runs(job_runs.where(F.col("step_id") == 0)).select(
+        "server", "job_id", F.unix_seconds(run_timestamp("run_date", "run_time")).alias("_from"),
+        hhmmss_seconds("run_duration").alias("_took")).withColumn("_bucket", buckets(F.col("_from"), F.col("_from") + F.col("_took")))
+    start, end = F.col("_from") * 1_000_000, (F.col("_from") + F.col("_took")) * 1_000_000
+    first = F.floor(F.greatest(start, F.col("_p")) / (bucket_s * 1_000_000))
+    busy = (runs.join(i, ["server", "_bucket"]).where((start < F.col("_c")) & (end > F.col("_p")) & (first == F.col("_bucket")))
+            .select("server", "job_id", "_p", "_c", "wait_ms").distinct())
+    seconds = (F.sum(F.col("_c") - F.col("_p")) / 1e6)
+    per_job = busy.groupBy("server", "job_id").agg(F.count("*").alias("busy_intervals"), F.sum("wait_ms").alias("_ms"), seconds.alias("_s"))
+    whole = i.where(F.col("_bucket") == F.floor(F.col("_p") / (bucket_s * 1_000_000))).groupBy("server").agg(
+        F.count("*").alias("_all"), F.sum("wait_ms").alias("_all_ms"), seconds.alias("_all_s"))
+    idle = F.when(F.col("_all") > F.col("busy_intervals"), (F.col("_all_ms") - F.col("_ms")) / (F.col("_all_s") - F.col("_s")))
+    return per_job.join(whole, "server").join(catalog_names(job_catalog), ["server", "job_id"], "left").select(
+        "server", "job_id", "job_name", "busy_intervals", (F.col("_ms") / F.col("_s")).alias("busy_ms_per_s"), idle.alias("idle_ms_per_s"))
 
 
 # --- failure model ----------------------------------------------------------

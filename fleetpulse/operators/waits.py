@@ -8,7 +8,7 @@ wait that accrued in the interval.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetpulse.functions.constants import (BENIGN_WAIT_TYPES, WAIT_CPU_METRIC,
@@ -19,6 +19,7 @@ from fleetpulse.functions.sequences import with_neighbours
 from fleetpulse.functions.timeutil import utc_day, utc_hour
 
 POLL = ("server", "collected_at")
+REQUEST = ("server", "session_id", "request_id", "start_time")
 
 
 def distinct_waits(wait_stats: DataFrame) -> DataFrame:
@@ -54,13 +55,6 @@ def pareto_cut(df: DataFrame, group: list[str], measure: str, name_col: str,
     return ranked.where(keep)
 
 
-def wait_shares(waits: DataFrame) -> DataFrame:
-    """Non-benign wait types with waiting tasks, per poll, ranked by wait time with
-    the poll total and the total ranked before them."""
-    filtered = waits.where(not_benign() & (F.col("waiting_tasks_count") != 0))
-    return rank_with_totals(filtered, list(POLL), "wait_time_ms", "wait_type")
-
-
 def top_waits(waits: DataFrame, pct: int = 95) -> DataFrame:
     """Rows of each poll within the ``pct`` percent cut (the crossing row stays)."""
     filtered = waits.where(not_benign() & (F.col("waiting_tasks_count") != 0))
@@ -140,6 +134,47 @@ def wait_interval_deltas(wait_stats: DataFrame) -> DataFrame:
         seconds_between("previous_at", "collected_at").alias("interval_s"))
 
 
+def interval_waits(wait_stats: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What accrued between a server's consecutive polls, without benign types.
+
+    Returns the intervals (server, previous_at, collected_at, wait_ms, 0 where no type is in
+    both polls) and their parts (the same by wait_type). Of a type repeated in a poll the greatest
+    value counts. Intervals in which any type falls (a restart) are left out of both."""
+    polls = server_polls(wait_stats).where("previous_at IS NOT NULL")
+    types = (wait_stats.where(not_benign()).groupBy("server", "wait_type", "collected_at").agg(F.max("wait_time_ms").alias("wait_time_ms"))
+             .withColumn("_p", F.lag(F.struct("collected_at", "wait_time_ms")).over(Window.partitionBy("server", "wait_type").orderBy("collected_at"))))
+    parts = types.join(polls, ["server", "collected_at"]).where(F.col("_p.collected_at") == F.col("previous_at")).select(
+        "server", "previous_at", "collected_at", "wait_type", (F.col("wait_time_ms") - F.col("_p.wait_time_ms")).alias("wait_ms"))
+    sums = parts.groupBy("server", "collected_at").agg(F.sum("wait_ms").alias("_ms"), F.min("wait_ms").alias("_least"))
+    intervals = polls.join(sums, ["server", "collected_at"], "left").where("_least IS NULL OR _least >= 0").select(
+        "server", "previous_at", "collected_at", F.coalesce("_ms", F.lit(0)).alias("wait_ms"))
+    return intervals, parts.join(sums.where("_least >= 0").select("server", "collected_at"), ["server", "collected_at"])
+
+
+def request_wait_context(episodes: DataFrame, wait_stats: DataFrame, limit_s: float = 3600) -> DataFrame:
+    """For each request longer than ``limit_s``, what its server waited for meanwhile.
+
+    ``episodes``: requests as ``sessions.request_episodes`` gives them. Requests and wait
+    intervals meet by server and day, where their overlap begins."""
+    long = episodes.where(F.col("max_elapsed_s") > limit_s).select(*REQUEST, "last_seen", "max_elapsed_s")
+    intervals, parts = interval_waits(wait_stats)
+
+    def days(start: str, end: str) -> Column:
+        return F.explode(F.sequence(utc_day(start), utc_day(end)))
+
+    begins = utc_day(F.greatest("start_time", "previous_at")) == F.col("_day")
+    pairs = (long.withColumn("_day", days("start_time", "last_seen"))
+             .join(intervals.withColumn("_day", days("previous_at", "collected_at")), ["server", "_day"])
+             .where((F.col("previous_at") < F.col("last_seen")) & (F.col("collected_at") > F.col("start_time")) & begins))
+    sums = pairs.groupBy(*REQUEST).agg(F.count("*").alias("intervals"), F.sum("wait_ms").alias("wait_ms"))
+    types = (pairs.select(*REQUEST, "collected_at").join(parts.select("server", "collected_at", "wait_type", "wait_ms"), ["server", "collected_at"])
+             .groupBy(*REQUEST, "wait_type").agg(F.sum("wait_ms").alias("ms")).where("ms > 0")
+             .groupBy(*REQUEST).agg(F.min(F.struct((-F.col("ms")).alias("least"), "wait_type", "ms")).alias("top")))
+    return long.join(sums, list(REQUEST), "left").join(types, list(REQUEST), "left").select(
+        *REQUEST, "last_seen", "max_elapsed_s", F.coalesce("intervals", F.lit(0)).alias("intervals"),
+        F.coalesce("wait_ms", F.lit(0)).alias("wait_ms"), F.col("top.wait_type").alias("top_wait_type"), F.col("top.ms").alias("top_wait_ms"))
+
+
 def _accrued(deltas: DataFrame) -> DataFrame:
     return deltas.where(F.col("d_wait_ms").isNotNull() & not_benign())
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.constants import POLL_CADENCE_MINUTES
 from fleetpulse.functions.points import with_tags
-from fleetpulse.operators import (availability, counters, disks, fileio, fleet, jobs, processes,
+from fleetpulse.operators import (availability, counters, disks, fileio, fleet, incidents, jobs, processes,
                                   replication, sessions, transactions, waits)
 from fleetpulse.session import new_run_dir
 from fleetpulse.sinks import payloads
@@ -164,6 +164,11 @@ def request_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.request_episodes(_t(spark, tables_dir).session_requests)
 
 
+def request_wait_context(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What its server waited for during each request of over an hour."""
+    return waits.request_wait_context(request_episodes(spark, tables_dir), _t(spark, tables_dir).wait_stats)
+
+
 def longest_requests_top10(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.longest_requests_top(request_episodes(spark, tables_dir), 10)
 
@@ -191,6 +196,18 @@ def job_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.job_failure_rates(job_run_durations(spark, tables_dir))
 
 
+def slow_job_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Job runs that took three times their usual time or more."""
+    t = _t(spark, tables_dir)
+    return jobs.slow_job_runs(t.job_runs, t.job_catalog)
+
+
+def job_load_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each job's server waits while the job runs, and otherwise."""
+    t = _t(spark, tables_dir)
+    return jobs.job_load_impact(waits.interval_waits(t.wait_stats)[0], t.job_runs, t.job_catalog)
+
+
 def job_failure_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.job_failure_streaks(job_run_durations(spark, tables_dir))
 
@@ -320,3 +337,17 @@ def telemetry_read_validate(spark: SparkSession, tables_dir: str, quarantine_dir
 def disk_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How full each mounted volume is in every poll, and whether it has turned read-only."""
     return disks.disk_check(_t(spark, tables_dir).disk_volumes)
+
+
+def volume_full_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In how many days each volume will be full."""
+    return disks.volume_full_forecast(_t(spark, tables_dir).disk_volumes)
+
+
+# --- incidents ------------------------------------------------------------
+
+def incident_timeline_job(spark: SparkSession, tables_dir: str, gap_minutes: float = 20) -> DataFrame:
+    """What went wrong together on each server, and what came first."""
+    t = _t(spark, tables_dir)
+    signs = incidents.trouble_signs(t.process_snapshots, t.job_runs, t.repl_errors, t.ag_db_replicas, t.counter_samples)
+    return incidents.incidents(signs, gap_minutes)

@@ -19,7 +19,7 @@ time.tzset()
 
 TABLES = ("counter_samples", "wait_stats", "file_io_stats", "os_counters", "session_requests",
           "job_catalog", "job_runs", "job_activity", "repl_errors", "repl_monitor",
-          "ag_db_replicas", "process_snapshots")
+          "ag_db_replicas", "process_snapshots", "disk_volumes")
 
 
 @pytest.fixture(scope="session")
