@@ -21,6 +21,7 @@ from fleetpulse.functions.points import POINT_COLUMNS
 from fleetpulse.operators import (availability, fileio, jobs, replication, sessions,
                                   transactions, waits)
 from fleetpulse.session import new_run_dir
+from fleetpulse.sinks import outbox
 from fleetpulse.sinks import payloads as pl
 from fleetpulse.sinks import tables as tb
 from fleetpulse.sources.telemetry import Tables
@@ -56,7 +57,9 @@ def deliver_points(points: DataFrame, state_dir: str, key_col: str, transport=No
     """Deliver points as payloads and return the ``(server, record_id)`` keys of the
     points whose payload was delivered. Receipts are appended to ``receipts``."""
     transport = transport or pl.FileTransport(os.path.join(state_dir, "outbox"))
-    batched = pl.batch_points(points, max_points)
+    # Written before it is sent: points keep the batch that they were delivered in.
+    batched = _persist(pl.batch_points(points, max_points, record=key_col), os.path.join(
+        state_dir, "batches", dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")))
     payloads = pl.payloads_from_batches(batched)
     receipts = _persist(pl.deliver_series(payloads, transport),
                         os.path.join(state_dir, "receipts", dt.datetime.now().strftime("%Y%m%dT%H%M%S%f")))
@@ -233,6 +236,35 @@ def health_feed_job(spark: SparkSession, tables_dir: str, state_dir: str | None
             .unionByName(errors))
 
 
+def _whole_feed(t: Tables) -> DataFrame:
+    """The health feed's points with the id of the replication error that each reports, if any."""
+    errors = replication.distinct_errors(t.repl_errors)
+    dists = replication.distributors(t.file_io_stats)
+    as_of = errors.agg(F.max("time")).first()[0]
+    others = fileio.file_io_metrics_job(t.file_io_stats).unionByName(waits.wait_metrics_job(t.wait_stats))
+    columns = ["metric", "ts", F.col("value").cast("double").alias("value"), "host", "tags"]
+    return others.select(*columns, F.lit(None).cast("long").alias("record_id")).unionByName(
+        replication.replication_error_metrics(errors, None, dists, as_of).select(*columns, F.col("id").alias("record_id")))
+
+
+def deliver_health_feed(spark: SparkSession, tables_dir: str, state_dir: str, transport, max_points: int = 100) -> DataFrame:
+    """Send the health feed's points that no earlier run with this state has delivered, and
+    return this run's receipts."""
+    return outbox.deliver_feed(_whole_feed(Tables(spark, tables_dir)), state_dir, transport, "repl_error", max_points)
+
+
+def health_feed_delivery_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
+                             max_points: int = 100, refused: float = 0.5) -> DataFrame:
+    """What a folder on shared storage holds after the health feed was delivered to it in two
+    runs: in the first one it refuses a share of the documents, in the second it takes all."""
+    state = _state(spark, state_dir, "health-feed-delivery")
+    target = os.path.join(state, "target")
+    folder = pl.FileTransport(target)
+    for transport in (pl.Outage(folder, refused), folder):
+        deliver_health_feed(spark, tables_dir, state, transport, max_points)
+    return outbox.delivered_points(spark, target)
+
+
 def fleet_metric_archive(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Points of the wait, file I/O, transaction, replication and availability jobs in one
     archive partitioned by day; a rerun replaces the days it covers. Returns the

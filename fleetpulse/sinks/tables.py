@@ -109,3 +109,16 @@ def latest_version(root: str) -> tuple[int, str | None]:
     done = [name for name, committed in found if committed]
     highest = int(found[-1][0][1:]) if found else 0
     return highest, os.path.join(root, done[-1]) if done else None
+
+
+def append_version(df: DataFrame, root: str) -> DataFrame:
+    """Add rows to a log of committed folders and read them back. A write that fails
+    part-way leaves nothing that ``read_log`` sees."""
+    path = write_version(df, root, latest_version(root)[0] + 1)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_log(spark: SparkSession, root: str, schema: T.StructType | str) -> DataFrame:
+    """All rows that ``append_version`` has added, or none on the first run."""
+    paths = [os.path.join(root, name) for name, committed in _version_folders(root) if committed]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
