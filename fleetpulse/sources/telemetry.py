@@ -82,13 +82,23 @@ EVENT_TIME = {
 }
 
 
+def _kind_of_path(path: str) -> str | None:
+    """``file``, ``folder`` or None where nothing is; addresses are asked of Spark's file systems."""
+    if "://" not in path:
+        return "file" if os.path.isfile(path) else "folder" if os.path.exists(path) else None
+    context = SparkSession.active().sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    storage = place.getFileSystem(context._jsc.hadoopConfiguration())
+    if not storage.exists(place):
+        return None
+    return "file" if storage.getFileStatus(place).isFile() else "folder"
+
+
 def table_path(location: str, kind: str, fmt: str = "parquet") -> str:
     """Location of one telemetry table: ``<location>/<kind>.<fmt>`` when that exists,
     else ``<location>/<kind>`` (a folder of files)."""
     candidate = os.path.join(location, f"{kind}.{fmt}")
-    if "://" in location or os.path.exists(candidate):
-        return candidate
-    return os.path.join(location, kind)
+    return candidate if _kind_of_path(candidate) else os.path.join(location, kind)
 
 
 def read_telemetry(spark: SparkSession, kind: str, location: str, fmt: str = "parquet",
@@ -111,7 +121,7 @@ def read_telemetry(spark: SparkSession, kind: str, location: str, fmt: str = "pa
     if fmt == "csv":
         opts.setdefault("header", "true")
     reader = spark.readStream if streaming else spark.read
-    if streaming and os.path.isfile(path):
+    if streaming and _kind_of_path(path) == "file":
         # A stream watches a folder: watch the table's folder for this file name.
         opts.setdefault("pathGlobFilter", os.path.basename(path))
         path = os.path.dirname(path)

@@ -211,6 +211,19 @@ def test_transaction_hours_are_kept_once(spark, tiny, state_dir, minutes):
     rest.coalesce(1).write.mode("append").parquet(os.path.join(landing, "os_counters"))
     assert rows_of(streams.transaction_deviation_stream(spark, landing, stream).collect()) == points
     assert rows_of(streams.transaction_history(spark, stream).collect()) == hours
+    emitted = [(r.host, r.ts, r.value) for r in streams.emitted_deviations(spark, stream).collect()]
+    assert len(emitted) == len(set(emitted))
+    if minutes == 59:  # no hour was open when the input ended, so no point had to change
+        assert len(emitted) == len(points)
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_tables_may_be_folders_under_any_address(spark, tiny, state_dir, scheme):
+    runs = read_telemetry(spark, "job_runs", tiny)
+    runs.repartition(3).write.parquet(os.path.join(state_dir, "job_runs"))
+    assert read_telemetry(spark, "job_runs", scheme + state_dir).count() == runs.count()
+    assert read_telemetry(spark, "job_runs", scheme + tiny).count() == runs.count()
+    assert read_telemetry(spark, "job_runs", scheme + tiny, streaming=True).isStreaming
 
 
 def test_session_stream_of_polls_cut_at_file_edges(spark, tiny, state_dir):
