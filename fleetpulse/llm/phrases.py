@@ -13,7 +13,7 @@ for cells of the hash space: a cell can only be too early, which costs counting,
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from fleetpulse.llm.words import Block, blocks, mix
 
 MOST_WORDS = 4
 SHARDS = 4
-#: Cells of the hash space, by powers of two: about one for 16 bytes of text, within these bounds.
+#: Cells of the hash space, by powers of two: about one for 64 bytes of text, within these bounds.
 LEAST_CELLS, MOST_CELLS = 16, 26
 #: Bytes of text for each slice of the hash space; one task adds up the counts of a slice.
 SLICE_BYTES = 1 << 24
@@ -84,14 +84,29 @@ def _top(keys: np.ndarray, bits: int) -> np.ndarray:
     return (keys >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(keys), np.int64)
 
 
+def _sent(spark: SparkSession, cells: np.ndarray, usual: int | bool) -> Callable[[], np.ndarray]:
+    """Send cells to all tasks, which call the result. Only those with another value than the usual one travel."""
+    at = np.flatnonzero(cells != usual).astype(np.uint32)
+    sent = spark.sparkContext.broadcast((len(cells), at, cells[at]))
+
+    def received() -> np.ndarray:
+        n, at, values = sent.value
+        cells = np.full(n, usual, values.dtype)
+        cells[at] = values
+        return cells
+
+    return received
+
+
 def _scan(shard: DataFrame, step: int, since: np.ndarray, bits: int, slices: int) -> DataFrame:
     """Counts of the phrases that are open in this step, in rows of one slice: slice, keys, counts.
 
     since: the step in which each cell reached the threshold."""
-    known = shard.sparkSession.sparkContext.broadcast(since)
+    known = _sent(shard.sparkSession, since, NEVER)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
+        reached_in = known()
 
         def flush() -> pa.RecordBatch:
             keys, counts = _added(*(np.concatenate(x) for x in zip(*held, strict=True)))
@@ -109,7 +124,7 @@ def _scan(shard: DataFrame, step: int, since: np.ndarray, bits: int, slices: int
                 start, open_ = np.zeros(len(block.hashes), np.int16), []
                 for keys, inside in _by_length(block, seeds):
                     open_.append(keys[inside & (start <= step) & (step < start + SHARDS)])
-                    reached = known.value[_top(keys, bits)].astype(np.int16)
+                    reached = reached_in[_top(keys, bits)].astype(np.int16)
                     start = 1 + np.maximum(reached, np.append(reached[1:], NEVER))
                 keys, counts = np.unique(np.concatenate(open_), return_counts=True)
                 if len(keys):
@@ -141,13 +156,14 @@ def _totals(parts: DataFrame, least: int, bits: int, slices: int, only_frequent:
 
 def _in_cells(parts: DataFrame, wanted: np.ndarray, bits: int) -> DataFrame:
     """The keys and counts of these cells only."""
-    known = parts.sparkSession.sparkContext.broadcast(wanted)
+    known = _sent(parts.sparkSession, wanted, False)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = known()
         for batch in batches:
             for own, keys, counts in zip(*(batch.column(x).to_pylist() for x in ("slice", "keys", "counts")), strict=True):
                 keys = np.frombuffer(keys, np.uint64)
-                kept = known.value[_top(keys, bits)]
+                kept = wanted[_top(keys, bits)]
                 if kept.any():
                     yield pa.RecordBatch.from_arrays([pa.array([own], pa.int32()), *[pa.array([x[kept].tobytes()], pa.binary()) for x in (
                         keys, np.frombuffer(counts, np.int64))]], ["slice", "keys", "counts"])
@@ -166,10 +182,10 @@ def _cells(totals: DataFrame, least: int, bits: int, slices: int) -> np.ndarray:
 def _names(docs: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
     """lang, key, phrase and words of phrases in frequent cells, at least once each; and for
     each language its number of words, in rows without phrase."""
-    known = docs.sparkSession.sparkContext.broadcast(frequent)
+    known = _sent(docs.sparkSession, frequent, False)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        told, totals = np.zeros(0, np.uint64), {}
+        told, totals, frequent = np.zeros(0, np.uint64), {}, known()
         for batch in batches:
             langs = batch.column("lang").to_pylist()
             seeds, rows = _seeds(batch.column("lang")), []
@@ -182,7 +198,7 @@ def _names(docs: DataFrame, frequent: np.ndarray, bits: int) -> DataFrame:
                 data, of_word = block.data.tobytes().lower(), block.of_word()
                 for length, (keys, inside) in enumerate(_by_length(block, seeds), 1):
                     at = np.flatnonzero(inside)
-                    at = at[known.value[_top(keys[at], bits)]]
+                    at = at[frequent[_top(keys[at], bits)]]
                     new, first = np.unique(keys[at], return_index=True)
                     fresh = ~np.isin(new, told, assume_unique=True)
                     told = np.concatenate([told, new[fresh]])
@@ -209,7 +225,7 @@ def frequent_phrases(docs: DataFrame, least: int = 30) -> tuple[DataFrame, DataF
                        F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(SHARDS)).cast("int").alias("shard"))
     docs = written(docs, "phrase-shards")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = min(MOST_CELLS, max(LEAST_CELLS, (size // 16).bit_length()))
+    bits = min(MOST_CELLS, max(LEAST_CELLS, (size // 64).bit_length()))
     slices = min(bits, max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SLICE_BYTES).bit_length())
 
     reached = np.zeros(1 << bits, np.min_scalar_type(2 * least))
