@@ -12,6 +12,7 @@ record before them.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections.abc import Iterator
 
@@ -27,6 +28,8 @@ MAGIC = "WARC/1.1\r\n"
 END = "\r\n\r\n"
 #: Shorter payloads are stored each, however often they repeat.
 REVISIT_BYTES = 1000
+#: The profile of revisit records whose payload equals that of an earlier one.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
@@ -49,6 +52,7 @@ def write_archives(pages: DataFrame, path: str) -> None:
     header = F.concat(
         F.lit(MAGIC + "WARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce("page_id", F.lit("")), F.lit(">\r\nWARC-Target-URI: "), F.col("url"),
+        F.lit(f"\r\nWARC-Date: {dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"), F.when(revisit, f"\r\nWARC-Profile: {SAME_PAYLOAD}").otherwise(""),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\nWARC-Payload-Length: "), F.col("size").cast("string"),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("stored").cast("string"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Length: "), F.when(revisit, "0").otherwise(F.col("size").cast("string")), F.lit(END))
@@ -149,7 +153,7 @@ def _entries(places: DataFrame) -> DataFrame:
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of all archives under path: file, place (offset), header (its lines) and payload.
-    What follows a broken record in its file is left out."""
+    A file with a broken record, or one that is cut short, raises a ValueError that names the place."""
     lines = spark.read.option("lineSep", MAGIC).text(path).select(
         "_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
     pieces = written(lines.mapInArrow(_measured, "file string, split long, at long, size long, next long, exit long"), "archive-pieces")
@@ -176,6 +180,12 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     others = owned.where(~inside | (F.col("place") != F.col("owner.record")) | (F.col("owner.end") > F.col("place") + F.col("size")))
     others = written(others.select("file", "split", "at", F.when(inside, F.col("owner.record")).alias("record"), F.lit(True).alias("other")), "archive-parts")
 
+    # The chain of records must lead through every piece and stop where the file does.
+    astray = others.where("record IS NULL").join(splits, ["file", "split"]).select("file", (F.col("start") + F.col("at")).alias("place"))
+    last = walked.groupBy("file").agg(F.max("end").alias("end"), F.max("record").alias("place")).join(splits.select("file", "file_end").distinct(), "file")
+    if broken := astray.union(last.where("end > file_end").select("file", "place")).orderBy("file", "place").first():
+        raise ValueError(f"{broken.file} holds no whole record at byte {broken.place}")
+
     located = lines.mapInArrow(_located, "file string, split long, at long, content binary")
     located = located.join(splits.select("file", "split", "start"), ["file", "split"]).select(
         "file", "split", "at", (F.col("start") + F.col("at")).alias("place"), F.col("content").cast("string").alias("content")).where("place >= 0")

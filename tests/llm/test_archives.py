@@ -1,8 +1,11 @@
 """Archives give back every page, whatever the payloads hold and wherever splits fall."""
 
 import hashlib
+import re
 
-from fleetpulse.llm.archives import archived_pages, read_archives
+import pytest
+
+from fleetpulse.llm.archives import archived_pages, read_archives, write_archives
 
 
 def expected(rows):
@@ -53,3 +56,23 @@ def test_given_pages(spark, tiny):
     rows = [tuple(r) for r in spark.read.parquet(f"{tiny}/pages.parquet").select("page_id", "html").collect()]
     pages = spark.read.parquet(f"{tiny}/pages.parquet")
     assert sorted(map(tuple, archived_pages(pages).collect())) == expected(rows)
+
+
+def test_mandatory_fields(spark, tmp_path):
+    df = spark.createDataFrame([(i, "x" * 2000, "http://a/") for i in range(3)], "page_id long, html string, url string")
+    write_archives(df, str(tmp_path / "w"))
+    heads = [dict(line.split(": ", 1) for line in r.header.split("\r\n") if ": " in line) for r in read_archives(spark, str(tmp_path / "w")).collect()]
+    assert sorted(h["WARC-Type"] for h in heads) == ["response", "revisit", "revisit"]
+    for h in heads:
+        assert {"WARC-Record-ID", "Content-Length", "WARC-Date", "WARC-Type"} <= h.keys() and re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", h["WARC-Date"])
+        assert ("WARC-Profile" in h) == ("WARC-Refers-To" in h) == (h["WARC-Type"] == "revisit")
+
+
+@pytest.mark.parametrize("damage", ["length", "cut"])
+def test_broken_records_are_reported(spark, tmp_path, damage):
+    # Made up for the test: the third record names a wrong length, or the file ends inside the last one.
+    records = [f"WARC/1.1\r\nContent-Length: {5 if (i, damage) == (2, 'length') else 9}\r\n\r\npayload {i}\r\n\r\n" for i in range(6)]
+    text = "".join(records)
+    (tmp_path / "a.warc").write_text(text if damage == "length" else text[:-8], newline="")
+    with pytest.raises(ValueError, match="a.warc"):
+        read_archives(spark, str(tmp_path))
