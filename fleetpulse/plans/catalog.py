@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetpulse.functions.constants import POLL_CADENCE_MINUTES
 from fleetpulse.functions.points import with_tags
-from fleetpulse.operators import (availability, counters, disks, fileio, fleet, incidents, jobs, processes,
+from fleetpulse.operators import (availability, counters, disks, fileio, fleet, incidents, jobs, level_shifts, processes,
                                   replication, sessions, transactions, waits)
 from fleetpulse.session import new_run_dir
 from fleetpulse.sinks import payloads
@@ -154,6 +154,11 @@ def transaction_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFra
         transactions.hourly_transactions(_t(spark, tables_dir).os_counters))
 
 
+def transaction_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each server's transaction volume changed lastingly."""
+    return level_shifts.transaction_level_shifts(level_shifts.hourly_rates(_t(spark, tables_dir).os_counters))
+
+
 # --- running requests ---------------------------------------------------------
 
 def active_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
