@@ -247,10 +247,13 @@ def _whole_feed(t: Tables) -> DataFrame:
         replication.replication_error_metrics(errors, None, dists, as_of).select(*columns, F.col("id").alias("record_id")))
 
 
-def deliver_health_feed(spark: SparkSession, tables_dir: str, state_dir: str, transport, max_points: int = 100) -> DataFrame:
-    """Send the health feed's points that no earlier run with this state has delivered, and
-    return this run's receipts."""
-    return outbox.deliver_feed(_whole_feed(Tables(spark, tables_dir)), state_dir, transport, "repl_error", max_points)
+def deliver_health_feed(spark: SparkSession, tables_dir: str, state_dir: str | None = None, transport=None,
+                        max_points: int = 100) -> DataFrame:
+    """Send the health feed's points that no earlier run with this state has delivered (by
+    default to files under ``target``), and return this run's receipts."""
+    state = _state(spark, state_dir, "health-feed-delivery")
+    transport = transport or pl.FileTransport(os.path.join(state, "target"))
+    return outbox.deliver_feed(_whole_feed(Tables(spark, tables_dir)), state, transport, "repl_error", max_points)
 
 
 def health_feed_delivery_job(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
