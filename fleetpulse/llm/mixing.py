@@ -124,10 +124,11 @@ def document_rates(docs: DataFrame, labelled: DataFrame, targets: dict[str, floa
 def mixed(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], least_rate: float = 1.0) -> DataFrame:
     """The documents, with all their columns, each as many times as its rate says."""
     rates = document_rates(docs, labelled, targets, least_rate).where("copies != 1 AND doc_id IS NOT NULL")
-    rates = rates.groupBy(F.col("doc_id").alias("_rated")).agg(F.max("copies").alias("_copies"))
-    times = F.explode(F.sequence(F.lit(1), F.coalesce("_copies", F.lit(1))).cast("array<long>"))
-    joined = docs.join(rates, F.col("doc_id") == F.col("_rated"), "left").where("_copies IS NULL OR _copies > 0")
-    return joined.withColumn("_time", times).select(docs.columns)
+    rates = rates.groupBy("doc_id").agg(F.max("copies").alias("copies"))
+    # Rows travel as one value, so that no column of theirs can clash.
+    rows = docs.select("doc_id", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    taken = rows.join(rates, "doc_id", "left").where("copies IS NULL OR copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))).cast("array<long>"))).select("row.*")
 
 
 def language_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -41,3 +41,11 @@ def test_odd_rows(spark):
     assert out.columns == df.columns
     assert {(r.doc_id, r.p0) for r in out.collect()} == {(r[0], r[3]) for r in rows}
     assert mixed(df.limit(0), labelled.limit(0), {"a": 1}).collect() == []
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = [(i, "word " * 20, "en" if i % 4 else "de", i, i, i, None) for i in range(40)] + [(None, None, None, 1, 2, 3, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, copies long, _rated long, row long, `a.b` long")
+    labelled = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("lang").alias("domain"))
+    got = mixed(docs, labelled, {"en": 0.5, "de": 0.5})
+    assert got.columns == docs.columns and set(map(tuple, got.collect())) == set(rows)
