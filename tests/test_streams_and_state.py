@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 import pyspark.sql.functions as F
 import pytest
 
@@ -242,3 +243,20 @@ def test_session_stream_of_polls_cut_at_file_edges(spark, tiny, state_dir):
     requests.where(~done).coalesce(1).write.mode("append").parquet(landing)
     got = streams.session_tracker_stream(spark, os.path.dirname(landing), os.path.join(state_dir, "run"), files_per_batch=1)
     assert rows_of(got.collect()) == rows_of(sessions.session_duration_points(requests).collect())
+
+
+def test_tracker_hands_on_its_rows_in_parts():
+    """Made-up requests that end at once: each stays tracked for days, so few requests give many rows."""
+    class State:
+        exists = False
+
+        def update(self, value):
+            self.value = value
+
+    n = 300
+    polls = pd.DataFrame({"collected_at": pd.date_range("2026-02-01", periods=n, freq="min"), "_marker": False, "session_id": range(100, 100 + n),
+                          "command": "SELECT", "host_name": "h", "login_name": "l", "database_name": "d", "total_elapsed_time": 5000, "row_hash": range(n)})
+    state = State()
+    parts = list(streams._track()(("a", 0), iter([polls]), state))
+    assert sum(map(len, parts)) == n * (n + 1) // 2 and max(map(len, parts)) < streams.ROWS_AT_ONCE + n
+    assert len(state.value[3]) == n - 1
