@@ -262,15 +262,28 @@ def tracked_rows(requests: DataFrame, expiry_days: int = 2, keep=None,
     return keep(seg.unionByName(loose)), (polls, sightings)
 
 
+#: Polls of a server that are joined to a tracked row at once.
+_POLL_BLOCK = 128
+
+
 def _expand(segments: DataFrame, polls: DataFrame, sightings: DataFrame) -> DataFrame:
-    """One row per tracked row and poll it is alive at, with its elapsed time there."""
-    e = segments.withColumn("idx", F.explode(F.sequence("start_idx", "end_idx")))
-    e = e.join(polls.where("new").select("server", "idx", "collected_at"), ["server", "idx"], "inner")
-    seen = sightings.select("server", *KEY, "idx", F.col("elapsed").alias("_seen"))
-    e = e.join(seen, ["server", *KEY, "idx"], "left")
-    elapsed = F.when(F.col("keyed"), F.coalesce("_seen", F.lit(0))) \
+    """One row per tracked row and poll it is alive at, with its elapsed time there.
+
+    Tracked rows outlive their requests by days, so this is by far the largest table. The
+    joins come before it is made: they bring each tracked row its polls and sightings as
+    arrays, a block of polls at a time.
+    """
+    block = F.floor(F.col("idx") / _POLL_BLOCK).alias("_block")
+    times = polls.where("new").groupBy("server", block).agg(F.collect_list(F.struct("idx", "collected_at")).alias("_polls"))
+    seen = sightings.groupBy("server", *KEY, block).agg(F.map_from_entries(F.collect_list(F.struct("idx", "elapsed"))).alias("_seen"))
+    first, last = (F.floor(F.col(c) / _POLL_BLOCK) for c in ("start_idx", "end_idx"))
+    e = (segments.withColumn("_block", F.explode(F.sequence(first, last)))
+         .join(seen, ["server", *KEY, "_block"], "left").join(times, ["server", "_block"]))
+    alive = F.filter("_polls", lambda p: p["idx"].between(F.col("start_idx"), F.col("end_idx")))
+    e = e.withColumn("_poll", F.explode(alive)).select("*", "_poll.*")
+    elapsed = F.when(F.col("keyed"), F.coalesce(F.col("_seen")[F.col("idx")], F.lit(0))) \
         .otherwise(F.when(F.col("idx") == F.col("start_idx"), F.col("first_elapsed")).otherwise(0))
-    return e.withColumn("elapsedtime_sec", elapsed.cast("long"))
+    return e.withColumn("elapsedtime_sec", elapsed.cast("long")).drop("_polls", "_seen", "_poll", "_block")
 
 
 def session_duration_points(requests: DataFrame, role: str = "", app: str = "",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.plans import catalog, stateful
 from fleetpulse.sources.telemetry import read_telemetry
-from fleetpulse.operators import waits
+from fleetpulse.operators import sessions, waits
 from tests.conftest import rows_of
 
 
@@ -151,3 +151,14 @@ def _all_jobs():
 def test_every_job_runs_on_odd_rows(spark, odd, job):
     """The odd copy holds NULLs, repeated rows and repeated keys."""
     job(spark, odd).collect()
+
+
+def test_session_points_are_not_shuffled(spark, tiny):
+    """Tracked rows are multiplied by the polls that they live for after the last shuffle."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = sessions.session_duration_points(read_telemetry(spark, "session_requests", tiny))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert 0 < plan.index("Generate explode") < plan.index("Exchange")
