@@ -22,6 +22,15 @@ from fleetpulse.functions.timeutil import utc_day, utc_hour
 SERIES = ("server", "lpath", "instance_name")
 _RAW = ("server", "ts", "path", "instance_name", "cooked_value", "landed_at")
 
+#: Samples that one task holds in memory while it looks for repeats.
+TASK_SAMPLES = 250_000
+
+
+def tasks_for(samples: DataFrame) -> int:
+    """Tasks to deal the table's samples to, so that the memory of each stays the same
+    however large the table is. Counting reads no column."""
+    return max(samples.sparkSession.sparkContext.defaultParallelism, -(-samples.count() // TASK_SAMPLES))
+
 
 def path_parts(path: Column) -> tuple[Column, Column]:
     """``(object, counter)`` of ``\\\\host\\object(instance)\\counter``, lower-cased."""
@@ -45,14 +54,15 @@ def valid_value() -> Column:
     return F.col("cooked_value").isNotNull() & ~F.isnan("cooked_value")
 
 
-def hourly_samples(samples: DataFrame) -> DataFrame:
+def hourly_samples(samples: DataFrame, tasks: int | None = None) -> DataFrame:
     """Distinct non-NaN samples with ``lpath`` and ``hour``, clustered by series and
-    hour so that de-duplication and the per-series-hour work share one shuffle."""
+    hour so that de-duplication and the per-series-hour work share one shuffle, which
+    deals them to ``tasks`` (default: by the size of the table)."""
     s = (samples.where(valid_value())
          .withColumn("lpath", F.lower("path"))
          .withColumn("hour", utc_hour("ts")))
     keys = [*SERIES, "hour"]
-    return s.repartition(*keys).dropDuplicates([*keys, *_RAW])
+    return s.repartition(tasks or tasks_for(samples), *keys).dropDuplicates([*keys, *_RAW])
 
 
 def counter_hourly_rollup(samples: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetpulse.plans import catalog, stateful
 from fleetpulse.sources.telemetry import read_telemetry
-from fleetpulse.operators import sessions, waits
+from fleetpulse.operators import counters, sessions, waits
 from tests.conftest import rows_of
 
 
@@ -153,6 +153,15 @@ def test_every_job_runs_on_odd_rows(spark, odd, job):
     job(spark, odd).collect()
 
 
+@pytest.mark.parametrize("operator", [counters.counter_percentiles])
+def test_a_larger_table_of_samples_takes_more_tasks(spark, tiny, monkeypatch, operator):
+    samples = read_telemetry(spark, "counter_samples", tiny)
+    want = operator(samples).count()
+    monkeypatch.setattr(counters, "TASK_SAMPLES", samples.count() // 40)
+    got = operator(samples)
+    assert got.rdd.getNumPartitions() >= 40 and got.count() == want
+
+
 def test_session_points_are_not_shuffled(spark, tiny):
     """Tracked rows are multiplied by the polls that they live for after the last shuffle."""
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
