@@ -95,13 +95,15 @@ def counter_spikes(samples: DataFrame, lookback_seconds: int = 600, min_baseline
     and hour; each hour also sees the last ``lookback`` before it as context rows,
     so no window group grows beyond an hour and a lookback of one series.
     """
-    s = hourly_samples(samples).select(*SERIES, "ts", F.col("cooked_value").alias("value"))
+    tasks = tasks_for(samples)
+    s = hourly_samples(samples, tasks).select(*SERIES, "ts", F.col("cooked_value").alias("value"))
     lb = lookback_seconds * 1_000_000
     hour_us = 3_600_000_000
     us = F.unix_micros("ts")
     bucket = F.floor(us / hour_us).cast("long")
     reach = F.sequence(bucket, F.floor((us + lb) / hour_us).cast("long"))
     both = s.withColumn("_b", F.explode(reach)).withColumn("_ctx", F.col("_b") != bucket).withColumn("_us", us)
+    both = both.repartition(tasks, *SERIES, "_b")
     w = Window.partitionBy(*SERIES, "_b").orderBy("_us").rangeBetween(-lb, -1)
     scored = (both
               .withColumn("_n", F.count("value").over(w))
