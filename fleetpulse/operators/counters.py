@@ -233,16 +233,17 @@ def counter_averages(selected: DataFrame, window: str = "60 seconds") -> DataFra
             .select("server", "lpath", "instance_name", F.col("w.end").alias("ts"), "value"))
 
 
-def distinct_window_averages(selected: DataFrame, window_seconds: int = 60) -> DataFrame:
-    """Mean of distinct samples per series over aligned windows, with one shuffle:
-    rows are clustered by series and window, so de-duplication and the average
-    share the exchange, and no group grows beyond one series-window."""
+def distinct_window_averages(selected: DataFrame, window_seconds: int = 60, tasks: int | None = None) -> DataFrame:
+    """Mean of distinct samples per series over aligned windows, with one shuffle to
+    ``tasks`` (default: by the number of samples): rows are clustered by series and
+    window, so de-duplication and the average share the exchange, and no group grows
+    beyond one series-window."""
     us = window_seconds * 1_000_000
     start = F.timestamp_micros(F.floor(F.unix_micros("ts") / us) * us)
     s = (selected.where(valid_value()).withColumn("lpath", F.lower("path"))
          .withColumn("_w", start))
     keys = ["server", "lpath", "instance_name", "_w"]
-    s = s.repartition(*keys).dropDuplicates([*keys, *_RAW])
+    s = s.repartition(tasks or tasks_for(selected), *keys).dropDuplicates([*keys, *_RAW])
     g = s.groupBy(*keys).agg(F.avg("cooked_value").alias("value"))
     return g.select("server", "lpath", "instance_name",
                     (F.col("_w") + F.expr(f"INTERVAL {window_seconds} SECONDS")).alias("ts"), "value")
@@ -263,7 +264,8 @@ def counter_metrics_job(samples: DataFrame, role: str = "", app: str = "",
                         window_seconds: int = 60) -> DataFrame:
     """Per-window averages of the selected counters (distinct samples, NaN ignored),
     named as gauges."""
-    return counter_metrics(distinct_window_averages(select_counters(samples), window_seconds), role, app)
+    averages = distinct_window_averages(select_counters(samples), window_seconds, tasks_for(samples))
+    return counter_metrics(averages, role, app)
 
 
 def disk_instance_tag(name: Column) -> Column:
