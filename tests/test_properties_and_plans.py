@@ -153,7 +153,7 @@ def test_every_job_runs_on_odd_rows(spark, odd, job):
     job(spark, odd).collect()
 
 
-@pytest.mark.parametrize("operator", [counters.counter_percentiles, counters.counter_spikes, counters.counter_metrics_job])
+@pytest.mark.parametrize("operator", [counters.counter_percentiles, counters.counter_spikes, counters.counter_metrics_job, counters.counter_hourly_rollup])
 def test_a_larger_table_of_samples_takes_more_tasks(spark, tiny, monkeypatch, operator):
     samples = read_telemetry(spark, "counter_samples", tiny)
     want = operator(samples).count()
