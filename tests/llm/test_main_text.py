@@ -47,6 +47,19 @@ def test_copied_articles_stay_whole(spark):
     assert set(got.values()) == {"Same words on many pages of this one host."}
 
 
+def test_notices_inside_articles_go_and_quotations_stay(spark):
+    # Made-up articles: each with the site's notice, some with a shared quotation, one only a copy.
+    notice, quote = "Subscribe now and get our weekly letter for free.", "To be or not to be, that is the question."
+    html = "<article><h1>Report {0}</h1><p>{1}</p><p>Number {0} tells {0} its {0} own {0} story.</p>{2}</article>"
+    pages = [(i, "https://d.example.com/", html.format(i, notice, f"<p>{quote}</p>" if i < 4 else "")) for i in range(9)]
+    pages += [(9, "https://d.example.com/", pages[8][2]), (10, "https://d.example.com/", f"<article>{notice}</article>"),
+              (11, "https://e.example.com/", pages[8][2])]
+    got = texts(spark, pages)
+    own = "Report {0}\n\nNumber {0} tells {0} its {0} own {0} story."
+    assert {i: got[i] for i in range(9)} == {i: own.format(i) + (f"\n\n{quote}" if i < 4 else "") for i in range(9)}
+    assert got[9] == got[8] and got[10] == notice and notice in got[11]
+
+
 def test_long_page_and_empty_table(spark):
     words = "word " * 400_000
     assert texts(spark, [(1, "http://a/", f"<p>{words}</p>" + "<p><b>" * 2000)]) == {1: words.strip()}
