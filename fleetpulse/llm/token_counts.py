@@ -25,7 +25,7 @@ def token_counts(docs: DataFrame, tokenizer: bytes, limit: int = LIMIT) -> DataF
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = encoder(tokenizer)
         for batch in batches:
-            tokens = [sum(map(len, parts)) // 4 for parts in own.encode(batch.column(1).to_pylist())]
+            tokens = [sum(map(len, parts)) // 4 for parts in own.encode(batch.column(1))]
             size = pc.binary_length(batch.column(1).cast(pa.large_binary())).fill_null(0).cast(pa.int64())
             tokens = pa.array(tokens, pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), size, tokens, pc.greater(tokens, limit)],

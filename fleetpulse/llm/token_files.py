@@ -77,7 +77,7 @@ def write_token_files(docs: DataFrame, tokenizer: bytes, path: str, end_id: int
         id_type = None
         for batch in batches:
             id_type = batch.column(0).type
-            for doc_id, parts in zip(batch.column(0).to_pylist(), own.encode(batch.column(1).to_pylist()), strict=True):
+            for doc_id, parts in zip(batch.column(0).to_pylist(), own.encode(batch.column(1)), strict=True):
                 ids = b"".join(parts) + end
                 held.append(ids)
                 doc_ids.append(doc_id)

@@ -1,12 +1,14 @@
 """Token counts and token files agree with the tokenizer library on whole texts."""
 
 import os
+import random
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from fleetpulse.llm import tokenizing
 from fleetpulse.llm.token_counts import document_token_counts, token_counts
 from fleetpulse.llm.token_files import encoded_corpus, pack, unpack
 from fleetpulse.llm.tokenizing import encoder, tokenizer_file
@@ -30,6 +32,33 @@ def test_ids_equal_the_library(name):
     assert made == expected
 
 
+def test_distinct_pieces_reach_the_library_once_and_together():
+    content, sent = tokenizer_file("byte_bpe_50k.json"), []
+    own, library = tokenizing.Encoder(content), Tokenizer.from_str(content.decode())
+    ids = own._ids
+    own._ids = lambda texts: sent.extend(texts) or ids(texts)
+    texts = [" ".join(f"word{i * j}" for j in range(300)) for i in range(40)] * 3
+    made = [np.frombuffer(b"".join(parts), "<u4").tolist() for parts in own.encode(texts)]
+    assert made == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    pieces = {" " + w for t in texts for w in t.split()[1:]} | {"word0"}
+    assert sum(map(len, sent)) == sum(map(len, pieces))
+    assert len(sent) < len(pieces) / 20
+
+
+def test_ids_of_mixed_texts_with_a_small_memory(monkeypatch):
+    monkeypatch.setattr(tokenizing, "PART_BYTES", 1 << 12)
+    monkeypatch.setattr(tokenizing, "KNOWN_BYTES", 1 << 14)
+    # Made up for the test: words, marks, special strings and all kinds of white space in any order.
+    parts = [" "] * 9 + ["  ", "\n", "\r\n", "\t", "\x1c", "\x85", "\u00a0", "\u1680", "\u2003", "\u2028", "\u3000", "\ufeff", "'s", "'", "a", "The",
+                         "\u00e9", "\u00d7", "\u00bd", "7", "\u8a9e", "\u3072", "\u1ea1", "\u0436", ".", "!!", "<|endoftext|>", "<|", "|>", "\0"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(4000)]
+    content = tokenizer_file("byte_bpe_50k.json")
+    library = Tokenizer.from_str(content.decode())
+    made = [np.frombuffer(b"".join(x), "<u4").tolist() for x in tokenizing.Encoder(content).encode(texts)]
+    assert made == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_counts_of_odd_rows_and_extra_columns(spark):
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(TEXTS)], "doc_id long, text string, n_tokens int")
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
